@@ -601,3 +601,17 @@ walk(focus, page, hops) AS (
   SELECT w.focus, l.dst, w.hops + 1 FROM walk w JOIN links l ON w.page = l.src WHERE w.hops < 3)
 SELECT focus, page, CAST(min(hops) AS INTEGER) AS hops FROM walk
 WHERE page <> focus GROUP BY focus, page"""
+
+DAILY_WAREHOUSE_RUN_SQL = f"""WITH {CAMPAIGN_CTE},{LIVE_VIEW_CHECKS_CTE},
+{_engagement_cte('plays', 'comments', 'gifts', 'engagement')},{NEW_USERS_CTE},
+{CAMPAIGN_NEW_USERS_CTE},{_profiles_cte('new_users')}
+SELECT 'play_facts' AS output, CAST(count(*) AS BIGINT) AS rows FROM plays WHERE date = DATE '2024-05-07'
+UNION ALL SELECT 'comment_facts', count(*) FROM comments WHERE date = DATE '2024-05-07'
+UNION ALL SELECT 'gift_facts', count(*) FROM gifts WHERE date = DATE '2024-05-07'
+UNION ALL SELECT 'payment_facts', count(*) FROM payments WHERE date = DATE '2024-05-07'
+UNION ALL SELECT 'live_view_facts', count(*) FROM live_views WHERE date = DATE '2024-05-07'
+UNION ALL SELECT 'daily_engagement', count(*) FROM engagement WHERE date = DATE '2024-05-07'
+UNION ALL SELECT 'campaign_engagement', count(*) FROM campaign WHERE date = DATE '2024-05-07'
+UNION ALL SELECT 'new_users', count(*) FROM new_users WHERE date = DATE '2024-05-07'
+UNION ALL SELECT 'campaign_new_users', count(*) FROM campaign_new_users WHERE date = DATE '2024-05-07'
+UNION ALL SELECT 'new_user_profiles', count(*) FROM profiles WHERE date = DATE '2024-05-07'"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from castlake.plans import reference_sql as R
-from castlake.plans import runs
+from castlake.plans import runs, warehouse
 from tests.compare import assert_same_rows
 
 EXACT = {
@@ -59,3 +59,19 @@ EXACT = {
 def test_run_matches_reference_sql(spark, sf_dir, duck, name):
     df = getattr(runs, name)(spark, sf_dir)
     assert_same_rows(df, duck, EXACT[name])
+
+
+STORED = {
+    "engagement_backfill": R.ENGAGEMENT_BACKFILL_SQL,
+    "campaign_engagement_backfill": R.CAMPAIGN_ENGAGEMENT_BACKFILL_SQL,
+    "new_users_backfill": R.NEW_USERS_BACKFILL_SQL,
+    "campaign_new_users_backfill": R.CAMPAIGN_NEW_USERS_BACKFILL_SQL,
+    "live_view_backfill": R.LIVE_VIEW_BACKFILL_SQL,
+    "daily_warehouse_run": R.DAILY_WAREHOUSE_RUN_SQL,
+}
+
+
+@pytest.mark.parametrize("name", sorted(STORED))
+def test_stored_run_matches_reference_sql(spark, sf_dir, duck, name):
+    df = getattr(warehouse, name)(spark, sf_dir)
+    assert_same_rows(df, duck, STORED[name])

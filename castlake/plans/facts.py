@@ -33,6 +33,8 @@ LIVE_VIEW_COLUMNS = ["date", "hour", "bid", "uuid", "vid", "liveid", "did", "typ
 # Shape of a log payload element; values of any JSON type arrive as text.
 PLAY_PAYLOAD_SCHEMA = ("array<struct<act:string,aver:string,lid:string,sourceid:string,"
                        "did:string,uuid:string,idx:string>>")
+# Payload text may use single quotes; NaN and Infinity are not numbers here.
+PAYLOAD_OPTIONS = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false"}
 LOG_FIELDS = 8
 _SKIP = "no_play"
 
@@ -76,7 +78,7 @@ def play_checks(lines: DataFrame, platform_codes: dict[str, str] = codes.APP_PLA
         F.coalesce(F.size(fields), F.lit(-1)).alias("n_fields"),
         time_ok.alias("time_ok"), day.alias("date"), hour.alias("hour"),
         minute.alias("minute"), F.get(fields, 1).alias("ip"),
-        F.from_json(as_list, PLAY_PAYLOAD_SCHEMA, {"allowSingleQuotes": "true"}).alias("items"),
+        F.from_json(as_list, PLAY_PAYLOAD_SCHEMA, PAYLOAD_OPTIONS).alias("items"),
         folder_day("log_path").alias("audit_date"),
     )
     first = F.get(F.col("items"), 0)
@@ -173,6 +175,36 @@ def _gift_columns(source_codes: dict[str, str]) -> list:
     ]
 
 
+GIFT_ROLLUP_KEYS = ["date", "hour", "minute", "invokerSource", "type", "from_uid", "to_uid",
+                    "gid", "ip"]
+
+
+def gift_event_parts(events: DataFrame) -> DataFrame:
+    """Gift events with the date, hour and minute of ``ctime`` and an on-time flag."""
+    return events.select(
+        F.to_date("ctime").alias("date"), F.hour("ctime").alias("hour"),
+        F.minute("ctime").alias("minute"), "day", "invokerSource", "type", "from_uid",
+        "to_uid", "gid", "ip", "popularity_inc", "total_price",
+        F.coalesce(F.to_date("ctime") == F.col("day"), F.lit(False)).alias("on_time"))
+
+
+def gift_rollup(on_time: DataFrame) -> DataFrame:
+    """Sum popularity and price per minute and the other rollup keys (NULLs group together)."""
+    return (on_time.groupBy(*GIFT_ROLLUP_KEYS)
+            .agg(F.sum("popularity_inc").alias("popularity_inc"),
+                 F.sum("total_price").alias("total_price")))
+
+
+def gift_checks_from_rollup(rolled: DataFrame,
+                            source_codes: dict[str, str] = codes.GIFT_SOURCE_CODES,
+                            limits: dict[str, int] = codes.GIFT_LIMITS) -> DataFrame:
+    """Map rollup rows to gift fact columns, clamp the sums and flag over-long rows."""
+    mapped = rolled.select("date", "hour", "minute", *_gift_columns(source_codes),
+                           F.lit(None).cast("string").alias("reason"),
+                           F.col("date").alias("audit_date"))
+    return _with_length_reason(mapped, limits)
+
+
 def gift_checks(events: DataFrame, source_codes: dict[str, str] = codes.GIFT_SOURCE_CODES,
                 limits: dict[str, int] = codes.GIFT_LIMITS) -> DataFrame:
     """Roll gift events up per minute, client, mode, sender, recipient, gift and ip.
@@ -182,20 +214,10 @@ def gift_checks(events: DataFrame, source_codes: dict[str, str] = codes.GIFT_SOU
     the code mapping and clamping after it, so two unknown clients stay two
     rows and a negative sum becomes 0. Over-long groups are rejected.
     """
-    ev = events.select(
-        F.to_date("ctime").alias("date"), F.hour("ctime").alias("hour"),
-        F.minute("ctime").alias("minute"), "day", "invokerSource", "type", "from_uid",
-        "to_uid", "gid", "ip", "popularity_inc", "total_price")
-    on_time = F.coalesce(F.col("date") == F.col("day"), F.lit(False))
-    keys = ["date", "hour", "minute", "invokerSource", "type", "from_uid", "to_uid", "gid", "ip"]
-    rolled = (ev.where(on_time).groupBy(*keys)
-              .agg(F.sum("popularity_inc").alias("popularity_inc"),
-                   F.sum("total_price").alias("total_price"))
-              .select("date", "hour", "minute", *_gift_columns(source_codes),
-                      F.lit(None).cast("string").alias("reason"),
-                      F.col("date").alias("audit_date")))
-    rolled = _with_length_reason(rolled, limits)
-    late = ev.where(~on_time).select(
+    ev = gift_event_parts(events)
+    rolled = gift_checks_from_rollup(gift_rollup(ev.where(F.col("on_time"))), source_codes,
+                                     limits)
+    late = ev.where(~F.col("on_time")).select(
         "date", "hour", "minute", *_gift_columns(source_codes),
         F.lit("late").alias("reason"), F.col("day").alias("audit_date"))
     return rolled.unionByName(late)

@@ -1,0 +1,57 @@
+"""Replace rows of a stored, partitioned table by key.
+
+Used by streaming jobs whose micro-batches carry the current value of each
+changed key (streaming aggregations in update mode). Replacing by key is
+idempotent, so a micro-batch that is replayed after a failure writes the
+same table again.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from castlake.session import shared_folder
+from castlake.sinks.files import write_days
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
+def _key_match(left: DataFrame, right: DataFrame, keys: list[str]):
+    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
+
+
+def upsert_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
+                  partition_col: str = "date") -> None:
+    """Make ``updates`` the stored rows for their keys; keep every other row.
+
+    ``partition_col`` must be one of ``keys`` (or a function of them), so a
+    key never moves between partitions. Only partitions that receive an
+    update are rewritten; keys compare NULL-safely. The merged partitions
+    are checkpointed to the shared folder before they overwrite the files
+    they were read from.
+    """
+    shared_folder(spark)
+    updates = updates.checkpoint(eager=True)
+    if not _exists(spark, path):
+        write_days(updates, path, partition_col)
+        return
+    stored = spark.read.parquet(path).select(*updates.columns)
+    touched = updates.select(partition_col).distinct()
+    in_touched = stored.join(touched, partition_col, "left_semi")
+    upd_keys = updates.select(*keys)
+    kept = in_touched.join(upd_keys, _key_match(in_touched, upd_keys, keys), "left_anti")
+    merged = kept.unionByName(updates).checkpoint(eager=True)
+    write_days(merged, path, partition_col)
+
+
+def bucket_of(key: str, buckets: int):
+    """A stable bucket number for a key column, for tables keyed by something other than a date."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")

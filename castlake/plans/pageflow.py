@@ -168,3 +168,54 @@ def page_reach(edges: DataFrame, focus_pages: list[str], max_hops: int = 3) -> D
         seen = seen.unionByName(frontier.withColumn("hops", F.lit(hop)))
     return (seen.where(F.col("hops") > 0)
             .select("focus", "page", F.col("hops").cast("int").alias("hops")))
+
+
+VIDEO_PAGE_TYPES = [codes.ON_DEMAND_PAGE, codes.OFFLINE_PLAY_PAGE]
+
+
+def video_catalog(videos: DataFrame, collections: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each video with its collection and that collection's class, ids and titles.
+
+    ``videos (id, title, pid, rootid)`` joins ``collections (id, title)`` on
+    ``pid`` and ``classes (id, classcn)`` on ``rootid``; videos without
+    either are left out.
+    """
+    v = videos.select(F.col("id").alias("vid"), F.col("title").alias("vid_title"), "pid",
+                      F.col("rootid").alias("cid"))
+    c = collections.select(F.col("id").alias("pid"), F.col("title").alias("pid_title"))
+    k = classes.select(F.col("id").alias("cid"), F.col("classcn").alias("cid_title"))
+    return (v.join(c, "pid", "inner").join(k, "cid", "inner")
+            .select("vid", "vid_title", "pid", "pid_title", "cid", "cid_title"))
+
+
+def video_neighbour_titles(flow: DataFrame, page_types: list[str] = VIDEO_PAGE_TYPES) -> DataFrame:
+    """Distinct ``(focus, vid_title)`` of on-demand and offline-play neighbour pages."""
+    return (flow.where(F.col("url_1").isin(page_types) & (F.col("vid_title") != ""))
+            .select("focus", "vid_title").distinct())
+
+
+def title_to_video(titles: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Resolve titles to the smallest catalog video id with exactly that title.
+
+    Titles without a catalog video are dropped. The catalog side is reduced
+    to one row per title before the join, so a title shared by many videos
+    costs one row.
+    """
+    first_vid = catalog.groupBy("vid_title").agg(F.min("vid").alias("vid"))
+    return titles.join(first_vid, "vid_title", "inner")
+
+
+def neighbour_video_plays(flow: DataFrame, catalog: DataFrame, video_plays: DataFrame,
+                          start, end, platforms: list[str] | None = None) -> DataFrame:
+    """Daily plays of the catalog videos named by each focus page's video neighbours.
+
+    ``video_plays (date, bid, vid, vv)`` uses platform names; rows in
+    ``start..end`` (and ``platforms`` when given) of the resolved videos
+    are returned with video, collection and class titles.
+    """
+    resolved = title_to_video(video_neighbour_titles(flow), catalog).select("focus", "vid")
+    plays = _in_range(video_plays, start, end, platforms)
+    titled = plays.join(resolved, "vid", "inner")
+    return (titled.join(catalog, "vid", "inner")
+            .select("focus", "date", "bid", "vid", "vid_title", "pid", "pid_title", "cid",
+                    "cid_title", "vv"))

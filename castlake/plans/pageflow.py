@@ -219,3 +219,31 @@ def neighbour_video_plays(flow: DataFrame, catalog: DataFrame, video_plays: Data
     return (titled.join(catalog, "vid", "inner")
             .select("focus", "date", "bid", "vid", "vid_title", "pid", "pid_title", "cid",
                     "cid_title", "vv"))
+
+
+def write_page_flow_report(edges: DataFrame, stats: DataFrame, root: str,
+                           focus_pages: list[str], start, end, bids, n: int = 100,
+                           fmt: str = "parquet") -> dict[str, str]:
+    """Write every page-flow table for all focus pages under ``root/<start>_<end>/``.
+
+    The flow is computed once and persisted, since five of the tables are
+    built from it; each table is partitioned by focus page.
+    """
+    from castlake.sinks.files import write_reports
+
+    flow = page_flow(edges, focus_pages, start, end, bids, n).persist()
+    focus_stats = focus_page_stats(stats, focus_pages, start, end, bids)
+    tables = {
+        "focus_page_stats": focus_stats,
+        "inbound_flow": flow.where(F.col("direction") == INBOUND),
+        "outbound_flow": flow.where(F.col("direction") == OUTBOUND),
+        "flow_totals": flow_totals(flow, focus_pages, start, end),
+        "exit_rate": exit_rate(focus_stats),
+        "flow_by_page_type": flow_by_page_type(flow),
+        "flow_by_page_class": flow_by_page_class(flow),
+        "neighbour_page_stats": neighbour_page_stats(flow, stats, start, end, bids),
+    }
+    label = f"{dt.date.fromisoformat(str(start)):%Y%m%d}_{dt.date.fromisoformat(str(end)):%Y%m%d}"
+    paths = write_reports(tables, root, label, fmt=fmt)
+    flow.unpersist()
+    return paths

@@ -236,3 +236,41 @@ def live_view_backfill(spark: SparkSession, root: str) -> DataFrame:
     write_days(facts.loaded(checks, facts.LIVE_VIEW_COLUMNS), wh.path("facts/live_views"))
     write_days(facts.load_audit("live_views", checks), wh.path("audit/load/live_views"))
     return wh.read("facts/live_views", start, end).select(*facts.LIVE_VIEW_COLUMNS)
+
+
+# ------------------------------------------------------- name dimensions
+
+def refresh_name_dimensions(spark: SparkSession, raw_root: str, root: str,
+                            count_rows: bool = False) -> dict[str, str]:
+    """Merge the streamed ids' names into the stored name dimensions, as new versions.
+
+    Type 1 (host names) is merged and then purged of ambiguous ids; type 3
+    (room names) is merged without duplicating rows; type 2 (host stream
+    names) is rebuilt, with the unmatched pairs written beside it.
+    """
+    from castlake.plans import dimensions
+    from castlake.sinks.files import read_latest_version, write_version
+
+    raw = RawTables(spark, raw_root)
+    hours, users_t, rooms = raw.live_view_hours, raw.live_users, raw.live_rooms
+    base = root.rstrip("/")
+    written = {}
+
+    def previous(name: str, schema: str) -> DataFrame:
+        try:
+            return read_latest_version(spark, f"{base}/{name}")
+        except Exception:
+            return spark.createDataFrame([], schema)
+
+    hosts = dimensions.merge_host_names(previous("host_names", "id long, name string"),
+                                        dimensions.host_names(hours, users_t, count_rows),
+                                        count_rows)
+    written["host_names"] = write_version(hosts, f"{base}/host_names")
+    rooms_merged = dimensions.merge_room_names(previous("room_names", "id long, name string"),
+                                               dimensions.room_names(hours, rooms))
+    written["room_names"] = write_version(rooms_merged, f"{base}/room_names")
+    written["host_stream_names"] = write_version(dimensions.host_stream_names(hours, users_t),
+                                                 f"{base}/host_stream_names")
+    written["host_stream_name_misses"] = write_version(
+        dimensions.host_stream_name_misses(hours, users_t), f"{base}/host_stream_name_misses")
+    return written

@@ -73,22 +73,24 @@ def play_checks(lines: DataFrame, platform_codes: dict[str, str] = codes.APP_PLA
     payload = F.get(fields, 7)
     as_list = F.when(F.ltrim(payload).startswith("{"),
                      F.concat(F.lit("["), payload, F.lit("]"))).otherwise(payload)
-    parsed = lines.select(
-        "log_path", "line_no",
+    # The line is split and its payload parsed once, inside a one-row lateral
+    # view: filters written later cannot be pushed beneath a generator, so
+    # they never re-run the parse.
+    parsed = lines.select("log_path", "line_no", F.inline(F.array(F.struct(
         F.coalesce(F.size(fields), F.lit(-1)).alias("n_fields"),
         time_ok.alias("time_ok"), day.alias("date"), hour.alias("hour"),
         minute.alias("minute"), F.get(fields, 1).alias("ip"),
         F.from_json(as_list, PLAY_PAYLOAD_SCHEMA, PAYLOAD_OPTIONS).alias("items"),
-        folder_day("log_path").alias("audit_date"),
-    )
+        folder_day("log_path").alias("audit_date")))))
     first = F.get(F.col("items"), 0)
-    matched = F.get(F.filter(F.col("items"), lambda e: e["act"] == F.lit(act)), 0)
+    match_at = F.coalesce(F.array_position(F.col("items.act"), act).cast("int"), F.lit(0))
+    matched = F.get(F.col("items"), match_at - 1)
     aver_parts = F.split(first["aver"], "-", -1)
     aver_ok = F.coalesce(F.size(aver_parts) >= 3, F.lit(False))
     reason = (F.when(F.col("n_fields") != LOG_FIELDS, F.lit("fields"))
               .when(~F.col("time_ok"), F.lit("time"))
               .when(F.col("items").isNull(), F.lit("payload"))
-              .when(matched.isNull(), F.lit(_SKIP))
+              .when(match_at == 0, F.lit(_SKIP))
               .when(~aver_ok, F.lit("aver"))
               .when(~F.coalesce(F.col("date") == F.col("audit_date"), F.lit(False)),
                     F.lit("late")))

@@ -150,24 +150,26 @@ def all_pages_flow(edges: DataFrame, n: int = 100) -> DataFrame:
 def page_reach(edges: DataFrame, focus_pages: list[str], max_hops: int = 3) -> DataFrame:
     """Pages reachable from each focus page within ``max_hops`` clicks, with the fewest clicks.
 
-    A breadth-first expansion written as joins: each round joins the new
-    frontier (distinct ``(focus, page)`` pairs first reached in the previous
-    round) to the distinct edge list, so no pair is expanded twice and
-    nothing grows beyond focus pages x reachable pages.
+    Hop ``k`` is the distinct ``(focus, page)`` pairs one click beyond hop
+    ``k - 1``: a chain of ``max_hops`` joins against the distinct link list,
+    each bounded by focus pages x pages. The fewest clicks is the smallest
+    hop a pair appears in. No hop is recomputed by a later one.
     """
     links = (edges.where(F.col("ref").isNotNull() & F.col("url").isNotNull()
                          & (F.col("ref") != "") & (F.col("pv") > 0))
              .select(F.col("ref").alias("src"), F.col("url").alias("dst")).distinct())
     frontier = (_focus_frame(edges.sparkSession, focus_pages)
                 .select("focus", F.col("focus").alias("page")))
-    seen = frontier.select("focus", "page", F.lit(0).alias("hops"))
+    hops = []
     for hop in range(1, max_hops + 1):
-        step = (frontier.join(links, frontier["page"] == links["src"], "inner")
-                .select("focus", F.col("dst").alias("page")).distinct())
-        frontier = step.join(seen, ["focus", "page"], "left_anti")
-        seen = seen.unionByName(frontier.withColumn("hops", F.lit(hop)))
-    return (seen.where(F.col("hops") > 0)
-            .select("focus", "page", F.col("hops").cast("int").alias("hops")))
+        frontier = (frontier.join(links, frontier["page"] == links["src"], "inner")
+                    .select("focus", F.col("dst").alias("page")).distinct())
+        hops.append(frontier.withColumn("hops", F.lit(hop)))
+    reached = hops[0]
+    for more in hops[1:]:
+        reached = reached.unionByName(more)
+    return (reached.where(F.col("page") != F.col("focus"))
+            .groupBy("focus", "page").agg(F.min("hops").cast("int").alias("hops")))
 
 
 VIDEO_PAGE_TYPES = [codes.ON_DEMAND_PAGE, codes.OFFLINE_PLAY_PAGE]

@@ -32,6 +32,7 @@ from castlake.plans import defaults as D
 from castlake.plans import engagement, facts, users
 from castlake.session import new_run_folder
 from castlake.sinks.files import write_days
+from castlake.sinks.upsert import _exists
 from castlake.sources.tables import RawTables, read_days
 
 FACT_COLUMNS = {
@@ -143,16 +144,26 @@ class WarehouseRun:
 
     # -- users ---------------------------------------------------------
     def build_new_users(self, start: dt.date) -> None:
-        """Rebuild first-seen users from ``start`` on, using all stored history since ``since``.
-
-        Every day from ``start`` to the last stored day is recomputed, since
-        a change to an earlier day can move a user's first day.
+        """Rebuild first-seen users from ``start`` on.
+
+        Users seen before ``start`` are the stored first-seen rows dated
+        before ``start`` (one row per user, far smaller than the engagement
+        history); a warehouse without them falls back to the engagement
+        history since ``since``. Every day from ``start`` to the last stored
+        engagement day is recomputed, since a change to an earlier day can
+        move a user's first day.
         """
         since = self.config.since
         for source, target in (("engagement", "new_users"),
                                ("campaign_engagement", "campaign_new_users")):
-            first_seen = users.new_users(self.read(source, since), since)
-            write_days(first_seen.where(F.col("date") >= F.lit(start)), self.path(target))
+            if _exists(self.spark, self.path(target)):
+                seen = self.read(target, since, start - dt.timedelta(days=1)).select("uuid")
+            else:
+                seen = (self.read(source, since, start - dt.timedelta(days=1))
+                        .select("uuid").distinct())
+            recent = users.new_users(self.read(source, max(start, since)), since)
+            write_days(recent.join(seen, "uuid", "left_anti").select("date", "uuid"),
+                       self.path(target))
         replies = self.raw.user_profiles
         for source, target in (("new_users", "new_user_profiles"),
                                ("campaign_new_users", "campaign_new_user_profiles")):

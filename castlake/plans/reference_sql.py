@@ -615,3 +615,31 @@ UNION ALL SELECT 'campaign_engagement', count(*) FROM campaign WHERE date = DATE
 UNION ALL SELECT 'new_users', count(*) FROM new_users WHERE date = DATE '2024-05-07'
 UNION ALL SELECT 'campaign_new_users', count(*) FROM campaign_new_users WHERE date = DATE '2024-05-07'
 UNION ALL SELECT 'new_user_profiles', count(*) FROM profiles WHERE date = DATE '2024-05-07'"""
+
+NEW_USER_RETENTION_SQL = f"""WITH {ENGAGEMENT_CTE},{NEW_USERS_CTE}
+SELECT n.date, CAST(count(*) AS BIGINT) AS new_users,
+  CAST(count(*) FILTER (WHERE EXISTS (SELECT 1 FROM engagement e WHERE e.uuid = n.uuid
+                                      AND e.date = n.date + 1)) AS BIGINT) AS retained_1d,
+  CAST(count(*) FILTER (WHERE EXISTS (SELECT 1 FROM engagement e WHERE e.uuid = n.uuid
+                                      AND e.date = n.date + 3)) AS BIGINT) AS retained_3d,
+  CAST(count(*) FILTER (WHERE EXISTS (SELECT 1 FROM engagement e WHERE e.uuid = n.uuid
+                                      AND e.date = n.date + 7)) AS BIGINT) AS retained_7d
+FROM new_users n GROUP BY n.date"""
+
+PAYER_CONVERSION_SQL = f"""WITH {ENGAGEMENT_CTE},
+spend AS (SELECT date, uuid, sum(money) AS money FROM payments GROUP BY date, uuid),
+days AS (SELECT date FROM engagement UNION SELECT date FROM spend)
+SELECT d.date,
+  CAST((SELECT count(*) FROM engagement e WHERE e.date = d.date) AS BIGINT) AS active_users,
+  CAST((SELECT count(*) FROM engagement e JOIN spend s ON e.date = s.date AND e.uuid = s.uuid
+        WHERE e.date = d.date) AS BIGINT) AS paying_active_users,
+  CAST((SELECT count(*) FROM spend s WHERE s.date = d.date AND NOT EXISTS (
+        SELECT 1 FROM engagement e WHERE e.date = s.date AND e.uuid = s.uuid)) AS BIGINT)
+    AS pay_only_users,
+  CAST(coalesce((SELECT sum(s.money) FROM spend s JOIN engagement e
+                 ON e.date = s.date AND e.uuid = s.uuid WHERE s.date = d.date), 0) AS BIGINT)
+    AS active_money,
+  CAST(coalesce((SELECT sum(s.money) FROM spend s WHERE s.date = d.date AND NOT EXISTS (
+        SELECT 1 FROM engagement e WHERE e.date = s.date AND e.uuid = s.uuid)), 0) AS BIGINT)
+    AS pay_only_money
+FROM days d"""

@@ -14,11 +14,6 @@ SKETCH_RSD = 0.01
 QUANTILE_ACCURACY = 10000
 
 
-def _counts(df: DataFrame, keys: list[str], name: str, **sums) -> DataFrame:
-    cols = [F.col(k) for k in keys] + [F.lit(1).cast("long").alias(name)]
-    return df.select(*cols, *[F.coalesce(v, F.lit(0)).cast("long").alias(k) for k, v in sums.items()])
-
-
 def platform_daily_summary(plays: DataFrame, comments: DataFrame, gifts: DataFrame,
                            payments: DataFrame) -> DataFrame:
     """Per day and platform code: fact row counts, gift value and spend."""
@@ -120,3 +115,47 @@ def approx_gift_price_quantiles(gifts: DataFrame, accuracy: int = QUANTILE_ACCUR
             .select("date", F.col("q")[0].cast("long").alias("p50"),
                     F.col("q")[1].cast("long").alias("p90"),
                     F.col("q")[2].cast("long").alias("p99")))
+
+
+RETENTION_DAYS = (1, 3, 7)
+
+
+def new_user_retention(first_seen: DataFrame, engagement: DataFrame,
+                       days: tuple[int, ...] = RETENTION_DAYS) -> DataFrame:
+    """Per first-seen day: new users and how many were active again ``k`` days later.
+
+    One join on the user between first-seen rows (one per user) and the
+    engagement rows ``k`` days after, restricted to the listed offsets.
+    """
+    later = engagement.select(F.col("uuid"), F.col("date").alias("active_date"))
+    offset = F.datediff(F.col("active_date"), F.col("date"))
+    hits = (first_seen.join(later, "uuid", "inner")
+            .where(offset.isin(list(days)))
+            .groupBy("date")
+            .agg(*[F.count_if(offset == k).alias(f"retained_{k}d") for k in days]))
+    cohorts = first_seen.groupBy("date").agg(F.count(F.lit(1)).alias("new_users"))
+    return (cohorts.join(hits, "date", "left")
+            .select("date", "new_users",
+                    *[F.coalesce(f"retained_{k}d", F.lit(0)).cast("long").alias(f"retained_{k}d")
+                      for k in days]))
+
+
+def payer_conversion(engagement: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per day: active users, those who paid, and payers who were not otherwise active.
+
+    Engagement leaves out users who only paid; this report counts them and
+    their spend so the two together account for every payment.
+    """
+    spend = payments.groupBy("date", "uuid").agg(F.sum("money").alias("money"))
+    active = engagement.select("date", "uuid", F.lit(True).alias("active"))
+    joined = spend.join(active, ["date", "uuid"], "full")
+    is_active = F.coalesce(F.col("active"), F.lit(False))
+    paid = F.col("money").isNotNull()
+    return (joined.groupBy("date")
+            .agg(F.count_if(is_active).alias("active_users"),
+                 F.count_if(is_active & paid).alias("paying_active_users"),
+                 F.count_if(~is_active).alias("pay_only_users"),
+                 F.coalesce(F.sum(F.when(is_active, F.col("money"))), F.lit(0)).cast("long")
+                 .alias("active_money"),
+                 F.coalesce(F.sum(F.when(~is_active, F.col("money"))), F.lit(0)).cast("long")
+                 .alias("pay_only_money")))

@@ -331,3 +331,13 @@ def all_pages_flow(spark: SparkSession, root: str) -> DataFrame:
 
 def page_reach(spark: SparkSession, root: str) -> DataFrame:
     return pageflow.page_reach(RawTables(spark, root).page_edges, D.FOCUS_PAGES, D.REACH_MAX_HOPS)
+
+
+def new_user_retention(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return reports.new_user_retention(wh.new_users(), wh.engagement())
+
+
+def payer_conversion(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return reports.payer_conversion(wh.engagement(), wh.payments())

@@ -52,6 +52,8 @@ EXACT = {
     "neighbour_page_stats": R.NEIGHBOUR_PAGE_STATS_SQL,
     "all_pages_flow": R.ALL_PAGES_FLOW_SQL,
     "page_reach": R.PAGE_REACH_SQL,
+    "new_user_retention": R.NEW_USER_RETENTION_SQL,
+    "payer_conversion": R.PAYER_CONVERSION_SQL,
 }
 
 

@@ -1,0 +1,23 @@
+"""Spreading per-row work over the cluster."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks when they arrive in fewer.
+
+    Meant for inputs followed by costly per-row work (parsing text). A large
+    input is read in many splits and is returned unchanged, so no shuffle is
+    added; a few big files or row groups would otherwise leave that work to
+    a handful of tasks. Rows are dealt round-robin (Spark sorts before
+    dealing, so a retried task gets the same rows). Streams are returned
+    unchanged.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castlake.functions import codes
+from castlake.operators.partitioning import spread
 from castlake.functions.columns import (blank_if_null, code_lookup, compact_time_parts,
                                         epoch_day_parts, folder_day, major_units,
                                         nonnegative_or, too_long)
@@ -68,6 +69,7 @@ def play_checks(lines: DataFrame, platform_codes: dict[str, str] = codes.APP_PLA
     facts and not rejects. Reasons, first that applies: ``fields``, ``time``,
     ``payload``, ``aver``, ``late`` (dated off the folder day), ``length``.
     """
+    lines = spread(lines)
     fields = F.split(F.col("value"), "\t", -1)
     time_ok, day, hour, minute = compact_time_parts(F.get(fields, 0))
     payload = F.get(fields, 7)

@@ -8,8 +8,8 @@ re-run replaces exactly its own days and leaves every other day visible.
 Layout under the warehouse root::
 
     facts/<fact>/date=...          plays, comments, gifts, payments, live_views
-    rejects/<fact>/date=...        set-aside rows with their reason
-    audit/load/date=...            candidates, loaded rows, percentage per fact
+    rejects/facts/fact=.../date=...  set-aside rows: reason and the row as JSON
+    audit/load/fact=.../date=...     candidates, loaded rows, loaded percentage
     engagement/date=...            per-user engagement
     campaign_engagement/date=...
     new_users/date=...             first-seen users (one row per user)
@@ -98,6 +98,25 @@ def source_checks(raw: RawTables, start: dt.date, end: dt.date,
     }
 
 
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def reject_rows(fact: str, checks: DataFrame) -> DataFrame:
+    """Rejected rows of one fact as ``(fact, date, reason, row)``, the row as JSON text.
+
+    ``date`` is the day the reject is filed under (the log folder day for
+    log lines, the filing day for late gifts, the row's own day otherwise).
+    """
+    rows = facts.rejected(checks)
+    payload = [c for c in rows.columns if c not in ("reason", "audit_date")]
+    return rows.select(F.lit(fact).alias("fact"), F.col("audit_date").alias("date"), "reason",
+                       F.to_json(F.struct(*payload)).alias("row"))
+
+
 class WarehouseRun:
     """Runs of the warehouse stored under ``root``, fed by the raw tables of ``raw_root``."""
 
@@ -116,15 +135,21 @@ class WarehouseRun:
 
     # -- facts ---------------------------------------------------------
     def load_facts(self, start: dt.date, end: dt.date) -> None:
-        """Write facts, rejects and the load audit for the source days ``start..end``."""
-        audits = []
-        for name, checks in source_checks(self.raw, start, end, self.config.tz).items():
-            checks = checks.persist(StorageLevel.MEMORY_AND_DISK)
+        """Write facts, rejects and the load audit for the source days ``start..end``.
+
+        Each fact's checked rows are computed once (persisted) and feed three
+        outputs: the fact table, one reject table for all facts (the row kept
+        as JSON beside its fact, day and reason) and one load audit.
+        """
+        checked = {name: checks.persist(StorageLevel.MEMORY_AND_DISK)
+                   for name, checks in source_checks(self.raw, start, end,
+                                                     self.config.tz).items()}
+        for name, checks in checked.items():
             write_days(facts.loaded(checks, FACT_COLUMNS[name]), self.path(f"facts/{name}"))
-            rejects = facts.rejected(checks).drop("date").withColumnRenamed("audit_date", "date")
-            write_days(rejects, self.path(f"rejects/{name}"))
-            audits.append(facts.load_audit(name, checks))
-            write_days(audits[-1], self.path(f"audit/load/{name}"))
+        write_days(_union([reject_rows(name, checks) for name, checks in checked.items()]),
+                   self.path("rejects/facts"), ["fact", "date"])
+        write_days(facts.fact_load_audit(checked), self.path("audit/load"), ["fact", "date"])
+        for checks in checked.values():
             checks.unpersist()
 
     # -- engagement ----------------------------------------------------
@@ -245,7 +270,7 @@ def live_view_backfill(spark: SparkSession, root: str) -> DataFrame:
     wh = WarehouseRun(spark, root, new_run_folder(spark, "live-view-backfill"))
     checks = source_checks(wh.raw, start, end, wh.config.tz)["live_views"]
     write_days(facts.loaded(checks, facts.LIVE_VIEW_COLUMNS), wh.path("facts/live_views"))
-    write_days(facts.load_audit("live_views", checks), wh.path("audit/load/live_views"))
+    write_days(facts.load_audit("live_views", checks), wh.path("audit/load"), ["fact", "date"])
     return wh.read("facts/live_views", start, end).select(*facts.LIVE_VIEW_COLUMNS)
 
 

@@ -17,17 +17,20 @@ from pyspark.sql import functions as F
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
-def write_days(df: DataFrame, path: str, date_col: str = "date", fmt: str = "parquet") -> None:
+def write_days(df: DataFrame, path: str, date_col: str | list[str] = "date",
+               fmt: str = "parquet") -> None:
     """Replace the date partitions that ``df`` has rows for; leave all others alone.
 
     Dynamic partition overwrite makes a re-run of a day idempotent and lets a
     backfill replace exactly its own days. A day whose new result is empty
-    has no partition in ``df`` and keeps its stored rows.
+    has no partition in ``df`` and keeps its stored rows. ``date_col`` may be
+    a list, e.g. ``["fact", "date"]`` for a table shared by several loaders.
     """
+    cols = [date_col] if isinstance(date_col, str) else list(date_col)
     (df.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-     .partitionBy(date_col)
+     .partitionBy(*cols)
      .format(fmt)
      .save(path))
 

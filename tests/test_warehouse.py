@@ -16,7 +16,7 @@ from tests.conftest import data_dir
 
 TABLES = ["facts/plays", "facts/comments", "facts/gifts", "facts/payments", "facts/live_views",
           "engagement", "campaign_engagement", "new_users", "campaign_new_users",
-          "new_user_profiles", "rejects/plays", "audit/load/plays"]
+          "new_user_profiles", "rejects/facts", "audit/load"]
 DAYS = [dt.date(2024, 5, 1), dt.date(2024, 5, 2), dt.date(2024, 5, 3)]
 
 
@@ -57,3 +57,19 @@ def test_name_dimension_merge_is_idempotent(spark, small_dir):
     assert got == want
     rooms = read_latest_version(spark, os.path.join(root, "room_names"))
     assert rooms.count() == rooms.distinct().count()
+
+
+def test_one_fact_backfill_keeps_other_facts_audits(spark, small_dir):
+    from castlake.plans import facts
+    from castlake.plans.warehouse import source_checks
+    from castlake.sinks.files import write_days
+
+    root = tempfile.mkdtemp(prefix="castlake-test-")
+    wh = WarehouseRun(spark, small_dir, root)
+    wh.load_facts(DAYS[0], DAYS[0])
+    before = spark.read.parquet(os.path.join(root, "audit/load")).select("fact").distinct().count()
+    checks = source_checks(wh.raw, DAYS[0], DAYS[0])["live_views"]
+    write_days(facts.load_audit("live_views", checks), os.path.join(root, "audit/load"),
+               ["fact", "date"])
+    after = spark.read.parquet(os.path.join(root, "audit/load")).select("fact").distinct().count()
+    assert before == after == 5

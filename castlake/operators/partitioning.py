@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
@@ -11,13 +12,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     Meant for inputs followed by costly per-row work (parsing text). A large
     input is read in many splits and is returned unchanged, so no shuffle is
     added; a few big files or row groups would otherwise leave that work to
-    a handful of tasks. Rows are dealt round-robin (Spark sorts before
-    dealing, so a retried task gets the same rows). Streams are returned
-    unchanged.
+    a handful of tasks. Rows are hashed on all their columns, so a retried
+    task receives the same rows without the sort a round-robin deal needs.
+    Streams are returned unchanged.
     """
     if df.isStreaming:
         return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target)
+    return df.repartition(target, *[F.col(c) for c in df.columns])

@@ -82,6 +82,16 @@ def page_flow(edges: DataFrame, focus_pages: list[str], start, end, bids,
             .unionByName(outbound_flow(edges, focus_pages, start, end, bids, n)))
 
 
+def order_flow(flow: DataFrame) -> DataFrame:
+    """Order flow rows for reading: by day, platform, then views, most first.
+
+    A sort inside each output task (the report is written one folder per
+    focus page), not a global sort: no extra shuffle for presentation.
+    """
+    return flow.sortWithinPartitions("focus", "direction", "date", "bid",
+                                     F.col("pv").desc_nulls_last())
+
+
 def _focus_frame(spark: SparkSession, focus_pages: list[str]) -> DataFrame:
     return spark.createDataFrame([(p,) for p in focus_pages], "focus string")
 
@@ -237,8 +247,8 @@ def write_page_flow_report(edges: DataFrame, stats: DataFrame, root: str,
     focus_stats = focus_page_stats(stats, focus_pages, start, end, bids)
     tables = {
         "focus_page_stats": focus_stats,
-        "inbound_flow": flow.where(F.col("direction") == INBOUND),
-        "outbound_flow": flow.where(F.col("direction") == OUTBOUND),
+        "inbound_flow": order_flow(flow.where(F.col("direction") == INBOUND)),
+        "outbound_flow": order_flow(flow.where(F.col("direction") == OUTBOUND)),
         "flow_totals": flow_totals(flow, focus_pages, start, end),
         "exit_rate": exit_rate(focus_stats),
         "flow_by_page_type": flow_by_page_type(flow),

@@ -32,7 +32,7 @@ from castlake.plans import defaults as D
 from castlake.plans import engagement, facts, users
 from castlake.session import new_run_folder
 from castlake.sinks.files import write_days
-from castlake.sinks.upsert import _exists
+from castlake.sinks.upsert import path_exists
 from castlake.sources.tables import RawTables, read_days
 
 FACT_COLUMNS = {
@@ -181,7 +181,7 @@ class WarehouseRun:
         since = self.config.since
         for source, target in (("engagement", "new_users"),
                                ("campaign_engagement", "campaign_new_users")):
-            if _exists(self.spark, self.path(target)):
+            if path_exists(self.spark, self.path(target)):
                 seen = self.read(target, since, start - dt.timedelta(days=1)).select("uuid")
             else:
                 seen = (self.read(source, since, start - dt.timedelta(days=1))

@@ -17,7 +17,8 @@ from castlake.session import shared_folder
 from castlake.sinks.files import write_days
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the file system Spark writes to."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -40,7 +41,7 @@ def upsert_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: list
     """
     shared_folder(spark)
     updates = updates.checkpoint(eager=True)
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         write_days(updates, path, partition_col)
         return
     stored = spark.read.parquet(path).select(*updates.columns)

@@ -114,3 +114,21 @@ def test_page_flow_report_tables(spark, sf_dir):
                           "neighbour_page_stats"}
     inbound = spark.read.parquet(paths["inbound_flow"])
     assert inbound.select("focus").distinct().count() == len(D.FOCUS_PAGES)
+
+
+def test_play_facts_from_log_folders(spark):
+    from castlake.plans import facts
+
+    root = _scratch()
+    good = "\t".join(["20240501101500", "9.9.9.9", "-", "-", "-", "-", "-",
+                      "[{'aver': 'a-aphone-2', 'uuid': 'u1', 'lid': '5'}, {'act': 'aplay', 'idx': 2}]"])
+    late = good.replace("20240501", "20240430")
+    for day, lines in (("2024/05/01", [good, late, "short\tline"]), ("2024/05/02", [good])):
+        os.makedirs(os.path.join(root, day))
+        with open(os.path.join(root, day, "edge.log"), "w") as f:
+            f.write("\n".join(lines) + "\n")
+    checks = facts.play_checks(scan_logs(spark, root, D1, D1)).collect()
+    reasons = sorted((r["line_no"], r["reason"]) for r in checks)
+    assert reasons == [(1, None), (2, "late"), (3, "fields")]
+    loaded = [r for r in checks if r["reason"] is None][0]
+    assert (loaded["uuid"], loaded["bid"], loaded["sourceId"], loaded["idx"]) == ("u1", "9", "5", 2)

@@ -37,7 +37,8 @@ def upsert_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: list
     key never moves between partitions. Only partitions that receive an
     update are rewritten; keys compare NULL-safely. The merged partitions
     are checkpointed to the shared folder before they overwrite the files
-    they were read from.
+    they were read from (set ``spark.cleaner.referenceTracking.cleanCheckpoints``
+    so Spark removes those checkpoints once they are no longer referenced).
     """
     shared_folder(spark)
     updates = updates.checkpoint(eager=True)

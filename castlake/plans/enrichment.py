@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castlake.functions import codes
+from castlake.plans.users import profile_field_columns, reply_object
 
 REPLY_SCHEMA = "date date, batch long, uuid string, profile_json string"
 
@@ -47,10 +48,8 @@ def fetch_profiles(requests: DataFrame, fetch: Callable[[str], str],
 
 def profile_fields(replies: DataFrame) -> DataFrame:
     """``(date, uuid, profile_json)`` replies to the profile output columns."""
-    obj = F.from_json(F.col("profile_json"), "map<string,string>")
-    fields = [F.when(F.map_contains_key("obj", f), F.col("obj")[f]).otherwise(F.lit(""))
-              .alias(f) for f in codes.PROFILE_FIELDS]
-    return (replies.select("date", "uuid", obj.alias("obj")).select("date", "uuid", *fields)
+    return (replies.select("date", "uuid", reply_object("profile_json").alias("obj"))
+            .select("date", "uuid", *profile_field_columns("obj"))
             .withColumn("birthday", F.when(F.col("birthday") == codes.UNKNOWN_BIRTHDAY,
                                            F.lit(None).cast("string"))
                         .otherwise(F.col("birthday"))))

@@ -31,13 +31,21 @@ def parse_profiles(replies: DataFrame) -> DataFrame:
     A missing key gives ``''``, a JSON null gives NULL, anything else its
     text. Identical repeated replies count once.
     """
-    obj = F.from_json(F.col("profile_json"), "map<string,string>")
-    fields = [F.when(F.map_contains_key(F.col("obj"), f), F.col("obj")[f])
-              .otherwise(F.lit("")).alias(f) for f in codes.PROFILE_FIELDS]
     return (replies.select("uuid", "profile_json").distinct()
-            .select("uuid", obj.alias("obj"))
+            .select("uuid", reply_object("profile_json").alias("obj"))
             .where(F.col("obj").isNotNull())
-            .select("uuid", *fields))
+            .select("uuid", *profile_field_columns("obj")))
+
+
+def reply_object(text_col: str):
+    """A profile reply (JSON object text) as a map; NULL when it is not an object."""
+    return F.from_json(F.col(text_col), "map<string,string>")
+
+
+def profile_field_columns(obj_col: str) -> list:
+    """The profile fields of a reply map: missing key ``''``, JSON null NULL, else the text."""
+    return [F.when(F.map_contains_key(F.col(obj_col), f), F.col(obj_col)[f])
+            .otherwise(F.lit("")).alias(f) for f in codes.PROFILE_FIELDS]
 
 
 def profile_checks(users: DataFrame, replies: DataFrame,

@@ -59,3 +59,24 @@ def test_hot_groups_are_cut_before_the_shuffle(spark, sf_dir):
 def test_engagement_is_one_aggregation_not_outer_joins(spark, sf_dir):
     plan = _plan(runs.daily_engagement(spark, sf_dir))
     assert "FullOuter" not in plan and "SortMergeJoin" not in plan
+
+
+def test_broadcast_only_under_the_size_threshold(spark, sf_dir):
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    broadcast = runs.comment_facts(spark, sf_dir)
+    assert "BroadcastHashJoin" in _plan(broadcast)
+    want = sorted(tuple(map(str, r)) for r in broadcast.collect())
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        merged = runs.comment_facts(spark, sf_dir)
+        plan = _plan(merged)
+        assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+        assert sorted(tuple(map(str, r)) for r in merged.collect()) == want
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

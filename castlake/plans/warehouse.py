@@ -60,6 +60,8 @@ RUN_OUTPUTS = {
 
 @dataclass
 class RunConfig:
+    """Parameters of a warehouse: history start, featured campaign and cast, time zone."""
+
     since: dt.date = D.HISTORY_START
     activity_id: str = D.FEATURED_CAMPAIGN
     cast_ids: tuple[int, ...] = tuple(D.FEATURED_CAST_IDS)
@@ -131,6 +133,7 @@ class WarehouseRun:
         return f"{self.root}/{name}"
 
     def read(self, name: str, start=None, end=None) -> DataFrame:
+        """A stored table, pruned to the days ``start..end`` when given."""
         return read_days(self.spark, self.path(name), start, end)
 
     # -- facts ---------------------------------------------------------

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castlake.llm import (byte_bpe, exact_dedup, packing, sharding, token_counts, toxicity)
+from castlake.llm import (byte_bpe, exact_dedup, jaccard_join, packing, sharding, token_counts,
+                           toxicity)
 from castlake.session import new_run_folder
 
 # Documents whose id has this remainder are held out from training.
@@ -54,6 +55,12 @@ def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
         "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents linked by a similarity of 0.85 on four-word shingles."""
+    groups = jaccard_join.similar_groups(_table(spark, sf_dir, "documents"), words=4, percent=85)
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents in shards of equal row counts, equal texts together where they fit."""
     text = F.coalesce("text", F.lit("")).cast("binary")

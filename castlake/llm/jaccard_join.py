@@ -200,22 +200,22 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: s
         return spark.read.schema(df.schema).parquet(os.path.join(folder, name))
 
     sets = stored(_sets(docs, words, percent, _frequencies(docs, words)), "sets")
+    # ``first`` orders the nodes; the first one that has a shingle is its hub.
     nodes = sets.where("size > 0").groupBy("node").agg(
-        F.min("doc_id").alias("first"), F.min("text_key").alias("text_key"))
-    nodes = sets.join(nodes, ["node", "text_key"]).dropDuplicates(["node"])
-    entries = nodes.select("node", "size", "first", F.posexplode("prefix").alias("at", "shingle"))
-    shared = entries.groupBy("shingle").agg(
-        F.count("*").alias("n"), F.min(F.struct(F.col("first").isNull().alias("unnamed"), "first", "node"))
-        .alias("hub")).where("n > 1").select("shingle", F.col("hub.node").alias("hub"))
-    near = stored(entries.join(shared, "shingle").select("shingle", "node", "size", "at", "hub"), "near")
-
-    features = sets.select("node", "size", "sketch").join(
-        near.select("node").distinct(), "node").dropDuplicates(["node"])
+        F.coalesce(F.min("doc_id"), "node").alias("first"), F.first("prefix").alias("prefix"))
+    entries = nodes.select("node", "first", F.posexplode("prefix").alias("at", "shingle"))
+    shared = entries.groupBy("shingle").agg(F.count("*").alias("n"), F.min("first").alias("hub")) \
+        .where("n > 1").select("shingle", "hub")
+    near = stored(entries.select("shingle", "node", "at").join(shared, "shingle"), "near")
+
+    features = sets.join(near.select("node").distinct(), "node").groupBy("node").agg(
+        F.coalesce(F.min("doc_id"), "node").alias("first"), F.first("size").alias("size"),
+        F.first("sketch").alias("sketch"))
     features = stored(features, "features")
-    pairs = near.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
-    pairs = pairs.join(features.alias("l"), F.col("a") == F.col("l.node")) \
-        .join(features.alias("r"), F.col("b") == F.col("r.node")) \
-        .where(_may_link(percent, "l", "r")).select("a", "b")
+    pairs = near.select("node", "hub").distinct().join(features.alias("l"), "node") \
+        .join(features.alias("r"), F.col("hub") == F.col("r.first")) \
+        .where((F.col("l.node") != F.col("r.node")) & _may_link(percent, "l", "r")) \
+        .select(F.col("l.node").alias("a"), F.col("r.node").alias("b"))
     links = _linked(pairs, docs, sets, words, percent, os.path.join(folder, "hubs"))
 
     # Shingles whose nodes the hubs have not brought into one group.
@@ -224,7 +224,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: s
         "shingle", "node", "at", F.coalesce("component", "node").alias("component"))
     apart = near.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
         .where("low < high").select("shingle")
-    near = stored(near.join(apart, "shingle").join(features, "node"), "apart")
+    near = stored(near.join(apart, "shingle").join(features.drop("first"), "node"), "apart")
     a, b = near.alias("l"), near.alias("r")
     room = F.least(F.col("l.size") - F.col("l.at"), F.col("r.size") - F.col("r.at"))
     pairs = a.join(b, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.node") < F.col("r.node"))

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castlake.llm import (byte_bpe, exact_dedup, jaccard_join, packing, sharding, token_counts,
-                           toxicity)
+from castlake.llm import (byte_bpe, exact_dedup, jaccard_join, packing, repeated_text, sharding,
+                           token_counts, toxicity)
 from castlake.session import new_run_folder
 
 # Documents whose id has this remainder are held out from training.
@@ -47,6 +47,15 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document is covered by 200-byte passages found elsewhere too."""
+    docs = repeated_text.cut_repeated_text(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return docs.select("doc_id", size.alias("n_bytes"),
+                       (size - F.octet_length("kept")).alias("n_removed"),
+                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tokens of every document, and whether they exceed the context of a model."""
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castlake.llm import (byte_bpe, exact_dedup, jaccard_join, packing, repeated_text, sharding,
-                           token_counts, toxicity)
+from castlake.llm import (byte_bpe, exact_dedup, html_text, jaccard_join, nearest,
+                           packing, repeated_text, sharding, token_counts, toxicity)
 from castlake.session import new_run_folder
 
 # Documents whose id has this remainder are held out from training.
@@ -64,6 +64,17 @@ def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
         "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
+def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of every page."""
+    pages = html_text.extract_main_text(_table(spark, sf_dir, "pages"), html_text.default_model())
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Five nearest neighbours of every fiftieth vector."""
+    return nearest.nearest(_table(spark, sf_dir, "embeddings"), "vec_id % 50 = 0")
+
+
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents linked by a similarity of 0.85 on four-word shingles."""
     groups = jaccard_join.similar_groups(_table(spark, sf_dir, "documents"), words=4, percent=85)

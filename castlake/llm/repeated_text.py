@@ -27,7 +27,7 @@ from castlake.session import new_run_folder
 
 ANCHOR_BYTES = 32
 BLOCK_BYTES = 1 << 19
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 # Different stretches of one anchor that a shard takes; more are counted by hash.
 MOST_STRETCHES = 20_000
 
@@ -228,7 +228,6 @@ def cut_repeated_text(docs: DataFrame, length: int = 200, text: str = "text",
     rows = docs.drop("spans", "kept").select(F.struct("*").alias("document"), key.alias("text_key"),
                                              column.alias("text"))
     joined = rows.join(spans, "text_key", "left").select("document", "text", "spans")
-    schema = "document struct<>, text binary, spans array<struct<start:int,end:int>>, kept binary"
     schema = joined.withColumn("kept", F.col("text")).drop("text").schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 CURVES = 5
 RANGES = 16
+LEAST_IN_RANGE = 64   # small tables have fewer ranges
 REACH = 3             # ranges searched on either side of a query's own
 PLANE_BITS = 15       # of each of the two coordinates on a curve
 # Queries and candidates that meet in one task at a time.
@@ -92,7 +93,7 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 5, vec_id: str = "vec_id
     schema = "query_id long, vec_id long, score double"
     if common is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    size = common.size if isinstance(common.size, int) else common["size"]
+    size = common["size"]
     good = good.where(F.size("vector") == size)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,11 +104,12 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 5, vec_id: str = "vec_id
                     [pa.array([curve] * len(units), pa.int32()), pa.array(curve_keys(units, curve))],
                     names=["curve", "key"])
 
-    cuts = [i / RANGES for i in range(1, RANGES)]
+    ranges = min(RANGES, max(2, common["n"] // LEAST_IN_RANGE))
+    cuts = [i / ranges for i in range(1, ranges)]
     borders = {r.curve: np.array(r.cuts) for r in good.select("vector").mapInArrow(keys, "curve int, key long")
                .groupBy("curve").agg(F.percentile_approx("key", cuts, 10_000).alias("cuts")).collect()}
-    candidate_parts = -(-common["n"] // RANGES // MOST_CANDIDATES) or 1
-    query_parts = -(-common["queries"] * (2 * REACH + 1) // RANGES // MOST_QUERIES) or 1
+    candidate_parts = -(-common["n"] // ranges // MOST_CANDIDATES) or 1
+    query_parts = -(-common["queries"] * (2 * REACH + 1) // ranges // MOST_QUERIES) or 1
     parts = candidate_parts * query_parts
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,12 +119,12 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 5, vec_id: str = "vec_id
             queries = np.flatnonzero(batch.column("query").fill_null(False).to_numpy(zero_copy_only=False))
             for curve in range(CURVES):
                 place = np.searchsorted(borders[curve], curve_keys(units, curve))
-                first = (curve * RANGES + place) * parts
+                first = (curve * ranges + place) * parts
                 for part in range(query_parts):      # a candidate meets every part of the queries
                     yield rows(batch, np.arange(len(ids)), first + part * candidate_parts
                                + ids % candidate_parts, False)
                 for step in range(-REACH, REACH + 1):
-                    near = queries[(place[queries] + step >= 0) & (place[queries] + step < RANGES)]
+                    near = queries[(place[queries] + step >= 0) & (place[queries] + step < ranges)]
                     for part in range(candidate_parts):
                         yield rows(batch, near, first[near] + step * parts
                                    + ids[near] % query_parts * candidate_parts + part, True)

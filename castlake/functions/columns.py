@@ -82,9 +82,9 @@ def compact_time_parts(text: Column | str) -> tuple[Column, Column, Column, Colu
 
 
 def folder_day(path: Column | str) -> Column:
-    """The ``YYYY/MM/DD`` folder day of a file path such as ``logs/2024/05/01/a.log``."""
+    """The ``YYYY/MM/DD`` folder day of a file path such as ``logs/2024/05/01/host/a.log``."""
     return F.try_to_date(
-        F.regexp_extract(_col(path), r"([0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]*$", 1), "yyyy/MM/dd")
+        F.regexp_extract(_col(path), r"([0-9]{4}/[0-9]{2}/[0-9]{2})/", 1), "yyyy/MM/dd")
 
 
 def major_units(hundredths: Column | str) -> Column:

@@ -58,14 +58,13 @@ def host_names(hours: DataFrame, users: DataFrame, count_rows: bool = False) ->
             .where(F.col("n") == 1).select("id", "name"))
 
 
-def merge_host_names(existing: DataFrame, new: DataFrame, count_rows: bool = False) -> DataFrame:
-    """Merge new names into a stored type-1 dimension, then purge ambiguous ids.
+def merge_host_names(existing: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Merge streamed (id, nickName) pairs into stored names, then purge ambiguous ids.
 
-    The result is meant to be written as a new version of the dimension.
+    The pairs must still hold every name of an id. The result is meant to be written as a
+    new version of the dimension.
     """
-    both = existing.select("id", "name").unionByName(new.select("id", "name"))
-    if not count_rows:
-        both = both.distinct()
+    both = existing.select("id", "name").union(pairs.select("id", "nickName")).distinct()
     return (both.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.first("name").alias("name"))
             .where(F.col("n") == 1).select("id", "name"))
 

@@ -20,7 +20,6 @@ from castlake.functions import codes
 from castlake.functions.columns import (blank_if_null, code_lookup, compact_time_parts,
                                         epoch_day_parts, folder_day, major_units,
                                         nonnegative_or, too_long)
-from castlake.operators.partitioning import spread
 
 PLAY_COLUMNS = ["date", "bid", "hour", "minute", "activityId", "sourceId", "did", "uuid",
                 "act", "ip", "aver", "idx"]
@@ -32,8 +31,8 @@ PAYMENT_COLUMNS = ["date", "bid", "hour", "minute", "product_id", "title", "uuid
 LIVE_VIEW_COLUMNS = ["date", "hour", "bid", "uuid", "vid", "liveid", "did", "type"]
 
 # Shape of a log payload element; values of any JSON type arrive as text.
-PLAY_PAYLOAD_SCHEMA = ("array<struct<act:string,aver:string,lid:string,sourceid:string,"
-                       "did:string,uuid:string,idx:string>>")
+# ``done`` stands after the payload, so it is missing if the payload does not end where it should.
+PLAY_PAYLOAD_SCHEMA = ("one map<string,string>, many array<map<string,string>>, done int")
 # Payload text may use single quotes; NaN and Infinity are not numbers here.
 PAYLOAD_OPTIONS = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false"}
 LOG_FIELDS = 8
@@ -69,24 +68,29 @@ def play_checks(lines: DataFrame, platform_codes: dict[str, str] = codes.APP_PLA
     facts and not rejects. Reasons, first that applies: ``fields``, ``time``,
     ``payload``, ``aver``, ``late`` (dated off the folder day), ``length``.
     """
-    lines = spread(lines)
     fields = F.split(F.col("value"), "\t", -1)
     time_ok, day, hour, minute = compact_time_parts(F.get(fields, 0))
     payload = F.get(fields, 7)
-    as_list = F.when(F.ltrim(payload).startswith("{"),
-                     F.concat(F.lit("["), payload, F.lit("]"))).otherwise(payload)
+    name = F.when(F.ltrim(payload).startswith("{"), F.lit("one")).otherwise(F.lit("many"))
+    whole = F.concat(F.lit('{"'), name, F.lit('":'), payload, F.lit(',"done":1}'))
     # The line is split and its payload parsed once, inside a one-row lateral
     # view: filters written later cannot be pushed beneath a generator, so
     # they never re-run the parse.
-    parsed = lines.select("log_path", "line_no", F.inline(F.array(F.struct(
+    parsed = lines.select("log_path", "line_no", "value", F.inline(F.array(F.struct(
         F.coalesce(F.size(fields), F.lit(-1)).alias("n_fields"),
         time_ok.alias("time_ok"), day.alias("date"), hour.alias("hour"),
         minute.alias("minute"), F.get(fields, 1).alias("ip"),
-        F.from_json(as_list, PLAY_PAYLOAD_SCHEMA, PAYLOAD_OPTIONS).alias("items"),
+        F.from_json(whole, PLAY_PAYLOAD_SCHEMA, PAYLOAD_OPTIONS).alias("payload"),
         folder_day("log_path").alias("audit_date")))))
+    parsed = parsed.withColumn("items", F.when(F.col("payload.done") == 1, F.coalesce(
+        F.when(F.col("payload.one").isNotNull(), F.array("payload.one")), "payload.many")))
     first = F.get(F.col("items"), 0)
-    match_at = F.coalesce(F.array_position(F.col("items.act"), act).cast("int"), F.lit(0))
+    match_at = F.coalesce(F.array_position(F.transform("items", lambda x: x["act"]), act).cast("int"), F.lit(0))
     matched = F.get(F.col("items"), match_at - 1)
+
+    def has(key: str):
+        return F.coalesce(F.map_contains_key(first, key), F.lit(False))
+
     aver_parts = F.split(first["aver"], "-", -1)
     aver_ok = F.coalesce(F.size(aver_parts) >= 3, F.lit(False))
     reason = (F.when(F.col("n_fields") != LOG_FIELDS, F.lit("fields"))
@@ -102,14 +106,15 @@ def play_checks(lines: DataFrame, platform_codes: dict[str, str] = codes.APP_PLA
         code_lookup(F.get(aver_parts, 1), platform_codes).alias("bid"),
         F.col("hour"), F.col("minute"),
         F.lit("").alias("activityId"),
-        F.coalesce(first["lid"], first["sourceid"], F.lit("")).alias("sourceId"),
-        blank_if_null(first["did"]).alias("did"),
-        blank_if_null(first["uuid"]).alias("uuid"),
+        F.when(has("lid"), first["lid"]).when(has("sourceid"), first["sourceid"])
+        .otherwise(F.lit("")).alias("sourceId"),
+        F.when(has("did"), first["did"]).otherwise(F.lit("")).alias("did"),
+        F.when(has("uuid"), first["uuid"]).otherwise(F.lit("")).alias("uuid"),
         matched["act"].alias("act"),
         F.col("ip"),
         first["aver"].alias("aver"),
         matched["idx"].try_cast("int").alias("idx"),
-        reason.alias("reason"),
+        reason.alias("reason"), F.col("value").alias("line"),
     ).where(F.col("reason").isNull() | (F.col("reason") != _SKIP))
     return _with_length_reason(rows, limits)
 

@@ -10,6 +10,8 @@ from castlake.functions.columns import date_spine
 # Relative standard deviation asked of the distinct-count sketches; the
 # reports promise 5 % and HyperLogLog++ at 1 % keeps far inside it.
 SKETCH_RSD = 0.01
+# Base-2 logarithm of the registers of a stream's sketch: 0.8 % for the largest streams.
+STREAM_SKETCH_BITS = 14
 # Rank accuracy of the quantile sketch: 1 / accuracy of the row count.
 QUANTILE_ACCURACY = 10000
 
@@ -90,11 +92,17 @@ def approx_daily_viewers(views: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame
             .agg(F.approx_count_distinct(viewer, rsd).cast("double").alias("viewers")))
 
 
-def approx_stream_viewers(views: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
-    """Distinct viewers per day and stream, estimated; 0 for streams without viewers."""
+def approx_stream_viewers(views: DataFrame) -> DataFrame:
+    """Distinct viewers per day and stream, estimated; 0 for streams without viewers.
+
+    Most streams have few viewers. This sketch lists small sets exactly, where registers of a
+    fixed number would let two of three viewers collide.
+    """
     viewer = F.when(F.col("uuid") != "", F.col("uuid"))
     return (views.where(F.col("vid").isNotNull()).groupBy("date", "vid")
-            .agg(F.approx_count_distinct(viewer, rsd).cast("double").alias("viewers")))
+            .agg(F.hll_sketch_agg(viewer, STREAM_SKETCH_BITS).alias("sketch"))
+            .select("date", "vid", F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0))
+                    .cast("double").alias("viewers")))
 
 
 def approx_active_users(plays: DataFrame, comments: DataFrame, gifts: DataFrame,

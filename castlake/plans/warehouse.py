@@ -9,6 +9,7 @@ Layout under the warehouse root::
 
     facts/<fact>/date=...          plays, comments, gifts, payments, live_views
     rejects/facts/fact=.../date=...  set-aside rows: reason and the row as JSON
+    names/<dimension>/version=...  names of hosts, host streams and rooms
     audit/load/fact=.../date=...     candidates, loaded rows, loaded percentage
     engagement/date=...            per-user engagement
     campaign_engagement/date=...
@@ -29,10 +30,10 @@ from pyspark.sql import functions as F
 
 from castlake.functions.columns import epoch_day_bounds, folder_day
 from castlake.plans import defaults as D
-from castlake.plans import engagement, facts, users
+from castlake.plans import dimensions, engagement, facts, users
 from castlake.session import new_run_folder
-from castlake.sinks.files import write_days
-from castlake.sinks.upsert import path_exists
+from castlake.sinks.files import (path_exists, read_latest_version, replace_days, write_days,
+                                  write_version)
 from castlake.sources.tables import RawTables, read_days
 
 FACT_COLUMNS = {
@@ -43,6 +44,33 @@ FACT_COLUMNS = {
     "live_views": facts.LIVE_VIEW_COLUMNS,
 }
 
+# Columns of the stored tables. Declared, so that a table without any rows yet can be read.
+_ENGAGEMENT = ("uuid string, vv_num long, barrage_num long, gift_num long, gift_price long, "
+               "money long, date date")
+_PROFILE = "uuid string, " + ", ".join(f"{c} string" for c in users.PROFILE_COLUMNS
+                                       if c not in ("date", "uuid")) + ", date date"
+STORED_SCHEMAS = {
+    "facts/plays": "bid string, hour int, minute int, activityId string, sourceId string, "
+                   "did string, uuid string, act string, ip string, aver string, idx int, date date",
+    "facts/comments": "bid string, hour int, minute int, activityId string, channelId string, "
+                      "uuid string, barrage string, ip string, date date",
+    "facts/gifts": "bid string, hour int, minute int, mode string, from_uuid string, to_uuid string, "
+                   "gid string, ip string, popularity_inc long, total_price long, date date",
+    "facts/payments": "bid string, hour int, minute int, product_id string, title string, "
+                      "uuid string, money long, date date",
+    "facts/live_views": "hour int, bid string, uuid string, vid string, liveid string, did string, "
+                        "type int, date date",
+    "engagement": _ENGAGEMENT,
+    "campaign_engagement": _ENGAGEMENT,
+    "new_users": "uuid string, date date",
+    "campaign_new_users": "uuid string, date date",
+    "new_user_profiles": _PROFILE,
+    "campaign_new_user_profiles": _PROFILE,
+}
+
+# Facts whose stored days stay when a new load of the day is empty.
+KEPT_WHEN_EMPTY = {"live_views"}
+
 # Output name of each stored table, as reported by a run.
 RUN_OUTPUTS = {
     "play_facts": "facts/plays",
@@ -100,22 +128,15 @@ def source_checks(raw: RawTables, start: dt.date, end: dt.date,
     }
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def reject_rows(fact: str, checks: DataFrame) -> DataFrame:
-    """Rejected rows of one fact as ``(fact, date, reason, row)``, the row as JSON text.
+def reject_rows(checks: DataFrame) -> DataFrame:
+    """Rejected rows of one fact as ``(date, reason, row)``, the row as JSON text.
 
     ``date`` is the day the reject is filed under (the log folder day for
     log lines, the filing day for late gifts, the row's own day otherwise).
     """
     rows = facts.rejected(checks)
     payload = [c for c in rows.columns if c not in ("reason", "audit_date")]
-    return rows.select(F.lit(fact).alias("fact"), F.col("audit_date").alias("date"), "reason",
+    return rows.select(F.col("audit_date").alias("date"), "reason",
                        F.to_json(F.struct(*payload)).alias("row"))
 
 
@@ -125,6 +146,7 @@ class WarehouseRun:
     def __init__(self, spark: SparkSession, raw_root: str, root: str,
                  config: RunConfig | None = None):
         self.spark = spark
+        self.raw_root = raw_root
         self.raw = RawTables(spark, raw_root)
         self.root = root.rstrip("/")
         self.config = config or RunConfig()
@@ -134,25 +156,26 @@ class WarehouseRun:
 
     def read(self, name: str, start=None, end=None) -> DataFrame:
         """A stored table, pruned to the days ``start..end`` when given."""
-        return read_days(self.spark, self.path(name), start, end)
+        return read_days(self.spark, self.path(name), start, end, schema=STORED_SCHEMAS.get(name))
 
     # -- facts ---------------------------------------------------------
     def load_facts(self, start: dt.date, end: dt.date) -> None:
         """Write facts, rejects and the load audit for the source days ``start..end``.
 
-        Each fact's checked rows are computed once (persisted) and feed three
-        outputs: the fact table, one reject table for all facts (the row kept
-        as JSON beside its fact, day and reason) and one load audit.
+        Each fact's checked rows are computed once (persisted, one fact at a time) and feed
+        three outputs: the fact table, the rejects (each row kept as JSON beside its day and
+        reason) and the load audit. All days are replaced, also those that are now empty.
         """
-        checked = {name: checks.persist(StorageLevel.MEMORY_AND_DISK)
-                   for name, checks in source_checks(self.raw, start, end,
-                                                     self.config.tz).items()}
-        for name, checks in checked.items():
-            write_days(facts.loaded(checks, FACT_COLUMNS[name]), self.path(f"facts/{name}"))
-        write_days(_union([reject_rows(name, checks) for name, checks in checked.items()]),
-                   self.path("rejects/facts"), ["fact", "date"])
-        write_days(facts.fact_load_audit(checked), self.path("audit/load"), ["fact", "date"])
-        for checks in checked.values():
+        for name, checks in source_checks(self.raw, start, end, self.config.tz).items():
+            checks = checks.persist(StorageLevel.MEMORY_AND_DISK)
+            rows = facts.loaded(checks, FACT_COLUMNS[name])
+            if name in KEPT_WHEN_EMPTY:
+                write_days(rows, self.path(f"facts/{name}"))
+            else:
+                replace_days(rows, self.path(f"facts/{name}"), start, end)
+            replace_days(reject_rows(checks), self.path("rejects/facts"), start, end, f"fact={name}")
+            replace_days(facts.load_audit(name, checks).drop("fact"), self.path("audit/load"),
+                         start, end, f"fact={name}")
             checks.unpersist()
 
     # -- engagement ----------------------------------------------------
@@ -190,16 +213,19 @@ class WarehouseRun:
                 seen = (self.read(source, since, start - dt.timedelta(days=1))
                         .select("uuid").distinct())
             recent = users.new_users(self.read(source, max(start, since)), since)
-            write_days(recent.join(seen, "uuid", "left_anti").select("date", "uuid"),
-                       self.path(target))
+            first = recent.join(seen, "uuid", "left_anti").select("date", "uuid")
+            first = first.persist(StorageLevel.MEMORY_AND_DISK)
+            replace_days(first, self.path(target), start)
+            first.unpersist()
         replies = self.raw.user_profiles
         for source, target in (("new_users", "new_user_profiles"),
                                ("campaign_new_users", "campaign_new_user_profiles")):
             checks = users.profile_checks(self.read(source, start), replies)
             checks = checks.persist(StorageLevel.MEMORY_AND_DISK)
-            write_days(checks.where(F.col("reason").isNull()).select(*users.PROFILE_COLUMNS),
-                       self.path(target))
-            write_days(checks.where(F.col("reason").isNotNull()), self.path(f"rejects/{target}"))
+            replace_days(checks.where(F.col("reason").isNull()).select(*users.PROFILE_COLUMNS),
+                         self.path(target), start)
+            replace_days(checks.where(F.col("reason").isNotNull()), self.path(f"rejects/{target}"),
+                         start)
             checks.unpersist()
 
     # -- whole runs ----------------------------------------------------
@@ -209,6 +235,7 @@ class WarehouseRun:
         self.load_facts(start, end)
         self.build_engagement(start, end)
         self.build_new_users(start)
+        refresh_name_dimensions(self.spark, self.raw_root, self.path("names"))
 
     def output_rows(self, day: dt.date) -> DataFrame:
         """Rows stored for ``day`` in each output table, one row per output."""
@@ -279,37 +306,24 @@ def live_view_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------- name dimensions
 
-def refresh_name_dimensions(spark: SparkSession, raw_root: str, root: str,
-                            count_rows: bool = False) -> dict[str, str]:
+def refresh_name_dimensions(spark: SparkSession, raw_root: str, root: str) -> dict[str, str]:
     """Merge the streamed ids' names into the stored name dimensions, as new versions.
 
-    Type 1 (host names) is merged and then purged of ambiguous ids; type 3
-    (room names) is merged without duplicating rows; type 2 (host stream
-    names) is rebuilt, with the unmatched pairs written beside it.
+    Type 1 (host names) is merged and then purged of ambiguous ids, so an id that gets a
+    second name disappears; type 3 (room names) is merged without duplicating rows; type 2
+    (host stream names) is rebuilt, with the unmatched pairs written beside it.
     """
-    from castlake.plans import dimensions
-    from castlake.sinks.files import read_latest_version, write_version
-
     raw = RawTables(spark, raw_root)
     hours, users_t, rooms = raw.live_view_hours, raw.live_users, raw.live_rooms
-    base = root.rstrip("/")
-    written = {}
-
-    def previous(name: str, schema: str) -> DataFrame:
-        try:
-            return read_latest_version(spark, f"{base}/{name}")
-        except Exception:
-            return spark.createDataFrame([], schema)
-
-    hosts = dimensions.merge_host_names(previous("host_names", "id long, name string"),
-                                        dimensions.host_names(hours, users_t, count_rows),
-                                        count_rows)
-    written["host_names"] = write_version(hosts, f"{base}/host_names")
-    rooms_merged = dimensions.merge_room_names(previous("room_names", "id long, name string"),
-                                               dimensions.room_names(hours, rooms))
-    written["room_names"] = write_version(rooms_merged, f"{base}/room_names")
-    written["host_stream_names"] = write_version(dimensions.host_stream_names(hours, users_t),
-                                                 f"{base}/host_stream_names")
-    written["host_stream_name_misses"] = write_version(
-        dimensions.host_stream_name_misses(hours, users_t), f"{base}/host_stream_name_misses")
-    return written
+    base, schema = root.rstrip("/"), "id long, name string"
+    tables = {
+        "host_names": dimensions.merge_host_names(
+            read_latest_version(spark, f"{base}/host_names", schema),
+            dimensions.host_name_pairs(hours, users_t)),
+        "room_names": dimensions.merge_room_names(
+            read_latest_version(spark, f"{base}/room_names", schema),
+            dimensions.room_names(hours, rooms)),
+        "host_stream_names": dimensions.host_stream_names(hours, users_t),
+        "host_stream_name_misses": dimensions.host_stream_name_misses(hours, users_t),
+    }
+    return {name: write_version(table, f"{base}/{name}") for name, table in tables.items()}

@@ -18,8 +18,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
-    # Upserts cut lineage with checkpoints on every micro-batch; let Spark
-    # remove checkpoint files once nothing references them.
+    # Let Spark remove checkpoint files once nothing references them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

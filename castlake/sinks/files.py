@@ -7,11 +7,12 @@ never leaves half a day behind.
 
 from __future__ import annotations
 
+import datetime as dt
+import re
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Rows per output file; bounds file size when one task writes a big day.
 MAX_RECORDS_PER_FILE = 5_000_000
@@ -35,6 +36,39 @@ def write_days(df: DataFrame, path: str, date_col: str | list[str] = "date",
      .save(path))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the file system Spark writes to."""
+    fs, hadoop_path = _file_system(spark, path)
+    return fs.exists(hadoop_path)
+
+
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def replace_days(df: DataFrame, path: str, start: dt.date, end: dt.date | None = None,
+                 within: str = "") -> None:
+    """Replace all stored days from ``start`` to ``end``: also those ``df`` has no rows for.
+
+    ``within`` names a partition above the date, such as ``fact=plays``. Its column must not
+    be in ``df``. The days of ``df`` are counted before it is written, so keep it if it is
+    costly to compute.
+    """
+    spark, folder = df.sparkSession, f"{path}/{within}".rstrip("/")
+    stale: set[dt.date] = set()
+    if path_exists(spark, folder):
+        fs, hadoop_path = _file_system(spark, folder)
+        names = [x.getPath().getName() for x in fs.listStatus(hadoop_path)]
+        stored = {dt.date.fromisoformat(n[5:]) for n in names if re.fullmatch(r"date=\d{4}-\d\d-\d\d", n)}
+        stale = {d for d in stored if d >= start and (end is None or d <= end)}
+        stale -= {r["date"] for r in df.select("date").distinct().collect()} if stale else set()
+    write_days(df, folder)
+    nothing = spark.createDataFrame([], df.drop("date").schema)
+    for day in sorted(stale):
+        nothing.write.mode("overwrite").parquet(f"{folder}/date={day}")
+
+
 def append_rows(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Append rows to an undated table."""
     df.write.mode("append").format(fmt).save(path)
@@ -47,17 +81,26 @@ def write_version(df: DataFrame, path: str) -> str:
     overwrite the files it is reading, so every merge lands in a new
     ``version=<n>`` folder and readers take the highest version.
     """
-    version = f"{int(time.time() * 1000):015d}{uuid.uuid4().hex[:6]}"
+    version = f"v{int(time.time() * 1000):015d}{uuid.uuid4().hex[:6]}"
     folder = f"{path.rstrip('/')}/version={version}"
     df.write.mode("error").parquet(folder)
     return folder
 
 
-def read_latest_version(spark: SparkSession, path: str) -> DataFrame:
-    """The highest version of a dimension written by ``write_version``."""
-    versions = spark.read.option("basePath", path).parquet(path)
-    latest = versions.agg(F.max("version").alias("v")).first()["v"]
-    return versions.where(F.col("version") == latest).drop("version")
+def read_latest_version(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """The newest finished version of a dimension written by ``write_version``.
+
+    With a ``schema``, a dimension that has no version yet is an empty table.
+    """
+    folders = []
+    if path_exists(spark, path):
+        fs, hadoop_path = _file_system(spark, path)
+        folders = [str(x.getPath()) for x in fs.listStatus(hadoop_path)
+                   if path_exists(spark, f"{x.getPath()}/_SUCCESS")]
+    if not folders and schema:
+        return spark.createDataFrame([], schema)
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(max(folders) if folders else path)
 
 
 def write_reports(tables: dict[str, DataFrame], root: str, label: str,

@@ -92,9 +92,13 @@ class RawTables:
 
 
 def read_days(spark: SparkSession, path: str, start: dt.date | str | None = None,
-              end: dt.date | str | None = None, date_col: str = "date") -> DataFrame:
-    """Read a date-partitioned dataset, pruned to ``start..end`` (inclusive)."""
-    df = spark.read.parquet(path)
+              end: dt.date | str | None = None, date_col: str = "date",
+              schema: str | None = None) -> DataFrame:
+    """Read a date-partitioned dataset, pruned to ``start..end`` (inclusive).
+
+    With a ``schema``, a dataset that holds no rows yet reads as an empty table.
+    """
+    df = (spark.read.schema(schema) if schema else spark.read).parquet(path)
     if start is not None:
         df = df.where(F.col(date_col) >= F.lit(start).cast("date"))
     if end is not None:

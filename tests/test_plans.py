@@ -80,15 +80,3 @@ def test_broadcast_only_under_the_size_threshold(spark, sf_dir):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
-
-
-def test_spread_shuffles_only_few_split_inputs(spark):
-    from castlake.operators.partitioning import spread
-
-    wide = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
-    assert spread(wide) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    spread_out = spread(narrow)
-    assert spread_out.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert "Exchange hashpartitioning" in _plan(spread_out)
-    assert sorted(r[0] for r in spread_out.collect()) == list(range(1000))

@@ -12,7 +12,7 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     a rise are sorted by the substrings between them, and two passes over the buckets of
     first bytes induce the order of all others from theirs.
     """
-    text = np.zeros(len(data) + 1, dtype=np.int64)      # ends with a letter below all others
+    text = np.zeros(len(data) + 1, dtype=np.int16)      # ends with a letter below all others
     text[:-1] = data
     text[:-1] += 1
     n = len(text)
@@ -27,7 +27,7 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
 
     sizes = np.bincount(text, minlength=257)
     ends = np.cumsum(sizes)
-    order = np.full(n, -1, dtype=np.int64)
+    order = np.full(n, -1, dtype=np.int32)
     letters = text[leftmost]
     counts = np.bincount(letters, minlength=257)
     tails = ends - counts
@@ -122,21 +122,21 @@ def permuted_common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     before. Only the others are compared, eight bytes at a time.
     """
     n = len(data)
-    before = np.full(n, -1, dtype=np.int64)
+    before = np.full(n, -1, dtype=np.int32)
     before[order[1:]] = order[:-1]
-    own = np.arange(n)
+    own = np.arange(n, dtype=np.int32)
     previous = (own > 0) & (before > 0) & (data[own - 1] == data[np.maximum(before - 1, 0)])
     compare = np.flatnonzero(~previous)
     padded = np.zeros(n + 16, dtype=np.uint8)
     padded[:n] = data
     words = np.lib.stride_tricks.as_strided(padded.view(np.uint8), (n + 8, 8), (1, 1))
-    length = np.zeros(n, dtype=np.int64)
+    length = np.zeros(n, dtype=np.int32)
     left = compare[before[compare] >= 0]
     while len(left):
         a, b = left + length[left], before[left] + length[left]
         room = n - np.maximum(a, b)
-        same = np.minimum(np.cumprod(words[np.minimum(a, n)] == words[np.minimum(b, n)], axis=1)
-                          .sum(axis=1), room)
+        equal = words[np.minimum(a, n)] == words[np.minimum(b, n)]
+        same = np.minimum(np.where(equal.all(axis=1), 8, equal.argmin(axis=1)), room)
         length[left] += same
         left = left[same == 8]
     last = np.maximum.accumulate(np.where(previous, 0, own))

@@ -36,7 +36,7 @@ SHARPNESS = 4.0
 LEAST_TEXTS = 4
 DECAY = 1e-5
 # Word scores a worker remembers before it starts afresh.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
 
 
 def ngram_buckets(words: list[str]) -> tuple[np.ndarray, np.ndarray]:

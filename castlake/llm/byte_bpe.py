@@ -26,7 +26,7 @@ from castlake.llm.tokenizer_files import tokenizer_bytes
 PIECE_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 # Encoded pieces and checked token pairs a worker remembers before it starts afresh.
-CACHED_PIECES = 800_000
+CACHED_PIECES = 400_000
 CACHED_PAIRS = 200_000
 LONGEST_CACHED_PIECE = 64
 

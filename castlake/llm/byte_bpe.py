@@ -20,6 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from castlake.llm.batches import document_batches
 from castlake.llm.tokenizer_files import tokenizer_bytes
 
 # Split pattern that belongs to the rank files of this vocabulary.
@@ -159,6 +160,7 @@ def encode_texts(docs: DataFrame, text: str = "text", ids: str = "ids",
     shuffle: each task encodes the rows it reads, with memory bounded by one Arrow batch
     and the worker's cache.
     """
+    document_batches(docs.sparkSession)
     content = docs.sparkSession.sparkContext.broadcast(tokenizer_bytes(ranks_file, tokenizer_dir))
     docs = docs.drop(ids) if ids != text else docs
 
@@ -178,6 +180,7 @@ def decode_ids(docs: DataFrame, ids: str = "ids", text: str = "decoded",
                ranks_file: str = "byte_bpe_50k.tiktoken",
                tokenizer_dir: str | None = None) -> DataFrame:
     """Add ``text``: the bytes that the token ids stand for. Null ids give no bytes."""
+    document_batches(docs.sparkSession)
     content = docs.sparkSession.sparkContext.broadcast(tokenizer_bytes(ranks_file, tokenizer_dir))
     docs = docs.drop(text)
 

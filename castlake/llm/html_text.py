@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from castlake.llm.batches import document_batches
+
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
                  r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)", re.S)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -243,6 +245,7 @@ def extract_main_text(pages: DataFrame, model: TreeModel, html: str = "html",
     content, give an empty text. Broken markup is read as far as it goes. Other columns pass
     through; one already named ``text`` is replaced. Nothing is shuffled.
     """
+    document_batches(pages.sparkSession)
     shared = pages.sparkSession.sparkContext.broadcast(model)
     pages = pages.drop(text) if text != html else pages
 

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from castlake.llm.batches import document_batches
 from castlake.llm.components import connected_components
 from castlake.llm.text_bytes import BASE, mix, shingle_hashes, text_blocks
 from castlake.session import new_run_folder
@@ -191,6 +192,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: s
     Null texts and those without words have no shingles and are linked with nothing. Null
     ids don't name a group unless all its ids are null. Repeated rows give repeated rows.
     """
+    document_batches(docs.sparkSession)
     spark, folder = docs.sparkSession, new_run_folder(docs.sparkSession, "similar-groups")
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
                        F.coalesce(F.xxhash64(text), F.lit(0)).alias("text_key"))

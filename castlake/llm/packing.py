@@ -29,6 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from castlake.llm.batches import document_batches
 from castlake.llm.byte_bpe import PIECE_PATTERN, read_ranks
 from castlake.llm.tokenizer_files import tokenizer_bytes
 from castlake.session import new_run_folder
@@ -185,6 +186,7 @@ def pack(docs: DataFrame, sequence: int = 1024, window_sequences: int = 64, end_
     their own; repeated rows are packed as often as they occur. An empty table gives no
     pieces. ``ids`` holds little-endian unsigned 32-bit integers.
     """
+    document_batches(docs.sparkSession)
     spark: SparkSession = docs.sparkSession
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
                        F.col(source).cast("string").alias("source"))

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from castlake.llm.batches import document_batches
 from castlake.llm.suffix_array import permuted_common_prefixes, suffix_array
 from castlake.llm.text_bytes import SubstringHashes, text_blocks
 from castlake.session import new_run_folder
@@ -220,6 +221,7 @@ def cut_repeated_text(docs: DataFrame, length: int = 200, text: str = "text",
     Repeated rows repeat each other. Other columns pass through; existing columns named
     spans or kept are replaced.
     """
+    document_batches(docs.sparkSession)
     folder = new_run_folder(docs.sparkSession, "repeated-text")
     key = F.xxhash64(F.col(text))
     column = F.coalesce(F.col(text), F.lit("")).cast("binary")

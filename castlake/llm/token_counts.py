@@ -21,6 +21,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from castlake.llm.batches import document_batches
 from castlake.llm.tokenizer_files import tokenizer_bytes
 
 # The model writes a space as this character; in a text it means the same as a space.
@@ -106,6 +107,7 @@ def count_tokens(docs: DataFrame, text: str = "text", n_tokens: str = "n_tokens"
     """Add ``n_tokens``: the tokens of ``text`` as the model's library counts them, without
     begin or end tokens. Nulls count as empty, and empty texts have 0. Other columns pass
     through; a column already named ``n_tokens`` is replaced."""
+    document_batches(docs.sparkSession)
     model = tokenizer_bytes(model_file, tokenizer_dir)
     shared = docs.sparkSession.sparkContext.broadcast((model, frequent_lengths(model)))
     docs = docs.drop(n_tokens)

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from castlake.llm.batches import document_batches
 from castlake.llm.text_bytes import BASE, BASE_INVERSE, mix, powers
 
 WORD = re.compile(r"[^\W_]+(?:[*@$!'_-]+[^\W_]+)*")
@@ -199,6 +200,7 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text",
     Null and empty texts, and those without words, get the probability of the bias. Other
     columns pass through; one already named ``column`` is replaced. Nothing is shuffled.
     """
+    document_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     docs = docs.drop(column)
 

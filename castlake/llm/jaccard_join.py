@@ -31,7 +31,7 @@ from castlake.session import new_run_folder
 FREQUENCY_BITS = 18
 FREQUENCY_SLICES = 64
 SKETCH_WORDS = 8
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 # A list of keys is broadcast if it has no more rows than this (16 MB).
 MOST_BROADCAST_KEYS = 1_000_000
 

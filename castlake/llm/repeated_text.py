@@ -27,7 +27,7 @@ from castlake.llm.text_bytes import SubstringHashes, text_blocks
 from castlake.session import new_run_folder
 
 ANCHOR_BYTES = 32
-BLOCK_BYTES = 1 << 19
+BLOCK_BYTES = 1 << 18
 SHARD_BYTES = 1 << 20
 # Different stretches of one anchor that a shard takes; more are counted by hash.
 MOST_STRETCHES = 20_000

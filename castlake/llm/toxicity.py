@@ -208,8 +208,8 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text",
         scorer = shared.value.scorer()
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index(text))
-            values = np.concatenate([scorer(texts.slice(i, 500).to_pylist())
-                                     for i in range(0, len(texts), 500)] or [np.zeros(0)])
+            values = np.concatenate([scorer(texts.slice(i, 200).to_pylist())
+                                     for i in range(0, len(texts), 200)] or [np.zeros(0)])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values, pa.float64())],
                                              names=[*batch.schema.names, column])
 

@@ -160,9 +160,8 @@ def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, perc
                               pa.binary())], names=["node", "shingles"])
 
     texts = docs.join(_known_keys(docs, keys), "text_key", "left_semi").select("text")
-    texts.mapInArrow(shingle, "node long, shingles binary").dropDuplicates(["node"]).write.parquet(
-        os.path.join(folder, "shingles"))
-    shingles = spark.read.schema("node long, shingles binary").parquet(os.path.join(folder, "shingles"))
+    # Both joins below reuse the exchange of this one.
+    shingles = texts.mapInArrow(shingle, "node long, shingles binary").dropDuplicates(["node"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

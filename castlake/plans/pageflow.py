@@ -18,6 +18,8 @@ from castlake.operators.ranking import top_n_with_tail
 
 FLOW_COLUMNS = ["focus", "direction", "date", "bid", "ref", "url", "uv", "pv", "url_1",
                 "vid_title", "url_2"]
+FLOW_SCHEMA = ("focus string, direction string, date date, bid string, ref string, url string, "
+               "uv long, pv long, url_1 string, vid_title string, url_2 string")
 INBOUND = "in"
 OUTBOUND = "out"
 
@@ -146,14 +148,15 @@ def neighbour_page_stats(flow: DataFrame, stats: DataFrame, start, end, bids) ->
 
 def all_pages_flow(edges: DataFrame, n: int = 100) -> DataFrame:
     """Top-``n`` previous and next pages, the rest bucketed, for every page, day and platform."""
-    inbound = edges.where(F.col("url").isNotNull()).select(
-        F.col("url").alias("page"), F.lit(INBOUND).alias("direction"), "date", "bid",
-        F.col("ref").alias("neighbour"), "pv", "uv")
-    outbound = edges.where(F.col("ref").isNotNull()).select(
-        F.col("ref").alias("page"), F.lit(OUTBOUND).alias("direction"), "date", "bid",
-        F.col("url").alias("neighbour"), "pv", "uv")
-    ranked = top_n_with_tail(inbound.unionByName(outbound), ["page", "direction", "date", "bid"],
-                             "neighbour", n, codes.TAIL_PAGE)
+    def seen_from(page: str, direction: str, neighbour: str):
+        return F.struct(F.col(page).alias("page"), F.lit(direction).alias("direction"),
+                        F.col(neighbour).alias("neighbour"))
+
+    # Each edge counts for both of its pages; one scan emits the two rows.
+    ends = F.array(seen_from("url", INBOUND, "ref"), seen_from("ref", OUTBOUND, "url"))
+    rows = edges.select("date", "bid", "pv", "uv", F.inline(ends)).where(F.col("page").isNotNull())
+    ranked = top_n_with_tail(rows, ["page", "direction", "date", "bid"], "neighbour", n,
+                             codes.TAIL_PAGE)
     return ranked.select("page", "direction", "date", "bid", "neighbour", "pv", "uv")
 
 
@@ -259,3 +262,10 @@ def write_page_flow_report(edges: DataFrame, stats: DataFrame, root: str,
     paths = write_reports(tables, root, label, fmt=fmt)
     flow.unpersist()
     return paths
+
+
+def read_page_flow(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Both flows of a report that ``write_page_flow_report`` stored as Parquet."""
+    inbound, outbound = (spark.read.schema(FLOW_SCHEMA).parquet(paths[name]).select(*FLOW_COLUMNS)
+                         for name in ("inbound_flow", "outbound_flow"))
+    return inbound.unionByName(outbound)

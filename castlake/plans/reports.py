@@ -74,13 +74,23 @@ def channel_comment_counts(comments: DataFrame) -> DataFrame:
                  .alias("channels")))
 
 
-def engagement_calendar(engagement: DataFrame, first_seen: DataFrame, start, end) -> DataFrame:
+def with_first_day(engagement: DataFrame, since) -> DataFrame:
+    """Engagement rows with ``first_day``: their user's first active day on or after ``since``.
+
+    A user has one row a day, so a window over a user stays small, also for the anonymous one.
+    """
+    counted = F.when(F.col("date") >= F.lit(since).cast("date"), F.col("date"))
+    return engagement.withColumn("first_day", F.min(counted).over(Window.partitionBy("uuid")))
+
+
+def engagement_calendar(engagement: DataFrame, since, start, end) -> DataFrame:
     """Every day of ``start..end`` with its active and new users, 0 on quiet days."""
     spark = engagement.sparkSession
     days = spark.range(1).select(F.explode(date_spine(start, end)).alias("date"))
-    active = engagement.groupBy("date").agg(F.count(F.lit(1)).alias("active_users"))
-    new = first_seen.groupBy("date").agg(F.count(F.lit(1)).alias("new_users"))
-    return (days.join(active, "date", "left").join(new, "date", "left")
+    counts = with_first_day(engagement, since).groupBy("date").agg(
+        F.count(F.lit(1)).alias("active_users"),
+        F.count_if(F.col("date") == F.col("first_day")).alias("new_users"))
+    return (days.join(counts, "date", "left")
             .select("date", F.coalesce("active_users", F.lit(0)).cast("long").alias("active_users"),
                     F.coalesce("new_users", F.lit(0)).cast("long").alias("new_users")))
 
@@ -128,24 +138,14 @@ def approx_gift_price_quantiles(gifts: DataFrame, accuracy: int = QUANTILE_ACCUR
 RETENTION_DAYS = (1, 3, 7)
 
 
-def new_user_retention(first_seen: DataFrame, engagement: DataFrame,
+def new_user_retention(engagement: DataFrame, since,
                        days: tuple[int, ...] = RETENTION_DAYS) -> DataFrame:
-    """Per first-seen day: new users and how many were active again ``k`` days later.
-
-    One join on the user between first-seen rows (one per user) and the
-    engagement rows ``k`` days after, restricted to the listed offsets.
-    """
-    later = engagement.select(F.col("uuid"), F.col("date").alias("active_date"))
-    offset = F.datediff(F.col("active_date"), F.col("date"))
-    hits = (first_seen.join(later, "uuid", "inner")
-            .where(offset.isin(list(days)))
-            .groupBy("date")
-            .agg(*[F.count_if(offset == k).alias(f"retained_{k}d") for k in days]))
-    cohorts = first_seen.groupBy("date").agg(F.count(F.lit(1)).alias("new_users"))
-    return (cohorts.join(hits, "date", "left")
-            .select("date", "new_users",
-                    *[F.coalesce(f"retained_{k}d", F.lit(0)).cast("long").alias(f"retained_{k}d")
-                      for k in days]))
+    """Per first-seen day: new users and how many were active again ``k`` days later."""
+    offset = F.datediff("date", "first_day")
+    return (with_first_day(engagement, since).where(F.col("first_day").isNotNull())
+            .select(F.col("first_day").alias("date"), offset.alias("offset")).groupBy("date")
+            .agg(F.count_if(F.col("offset") == 0).alias("new_users"),
+                 *[F.count_if(F.col("offset") == k).alias(f"retained_{k}d") for k in days]))
 
 
 def payer_conversion(engagement: DataFrame, payments: DataFrame) -> DataFrame:

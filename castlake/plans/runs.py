@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from castlake.plans import defaults as D
 from castlake.plans import dimensions, engagement, facts, pageflow, reports, users
+from castlake.session import new_run_folder
 from castlake.sources.tables import RawTables
 
 
@@ -159,7 +160,7 @@ def campaign_daily_totals(spark: SparkSession, root: str) -> DataFrame:
 def engagement_calendar(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
     start, end = D.CALENDAR_RANGE
-    return reports.engagement_calendar(wh.engagement(), wh.new_users(), start, end)
+    return reports.engagement_calendar(wh.engagement(), D.HISTORY_START, start, end)
 
 
 def new_user_daily_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -180,12 +181,6 @@ def signed_profile_requests(spark: SparkSession, root: str) -> DataFrame:
     return users.signed_profile_requests(batches, secret)
 
 
-def profile_service_enrichment(spark: SparkSession, root: str) -> DataFrame:
-    wh = Warehouse(spark, root)
-    batches = users.profile_request_batches(wh.new_users(), D.PROFILE_BATCH_SIZE)
-    return users.replies_by_batch(batches, wh.raw.user_profiles)
-
-
 # ------------------------------------------------------------------ names
 
 def host_names(spark: SparkSession, root: str) -> DataFrame:
@@ -299,7 +294,12 @@ def outbound_flow(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_flow_report(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).flow()
+    """Write every page-flow table to a new folder; return both flows as stored there."""
+    raw = RawTables(spark, root)
+    paths = pageflow.write_page_flow_report(
+        raw.page_edges, raw.page_stats, new_run_folder(spark, "page-flow"), D.FOCUS_PAGES,
+        D.REPORT_START, D.REPORT_END, D.REPORT_BIDS, D.TOP_NEIGHBOURS)
+    return pageflow.read_page_flow(spark, paths)
 
 
 def flow_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -334,8 +334,7 @@ def page_reach(spark: SparkSession, root: str) -> DataFrame:
 
 
 def new_user_retention(spark: SparkSession, root: str) -> DataFrame:
-    wh = Warehouse(spark, root)
-    return reports.new_user_retention(wh.new_users(), wh.engagement())
+    return reports.new_user_retention(Warehouse(spark, root).engagement(), D.HISTORY_START)
 
 
 def payer_conversion(spark: SparkSession, root: str) -> DataFrame:

@@ -115,15 +115,3 @@ def signed_profile_requests(batches: DataFrame, secret_key: str, client_ip: str
                      F.url_encode(F.col("data")), F.lit("&sign="), F.col("sign"))
     return (with_data.withColumn("sign", sign).withColumn("query", query)
             .select("date", "batch", "ids", "size", "data", "sign", "query"))
-
-
-def replies_by_batch(batches: DataFrame, replies: DataFrame) -> DataFrame:
-    """Profile replies of each requested id, from a table of stored replies.
-
-    This is the join path of profile enrichment: when the service's replies
-    are already landed as a table, each batch's ids are exploded and joined
-    to it instead of calling the service.
-    """
-    ids = batches.select("date", "batch", F.explode(F.split("ids", r"\|")).alias("uuid"))
-    return (ids.join(replies.select("uuid", "profile_json").distinct(), "uuid", "inner")
-            .select("date", "batch", "uuid", "profile_json"))

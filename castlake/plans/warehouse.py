@@ -34,6 +34,7 @@ from castlake.plans import dimensions, engagement, facts, users
 from castlake.session import new_run_folder
 from castlake.sinks.files import (path_exists, read_latest_version, replace_days, write_days,
                                   write_version)
+from castlake.sources.logs import scan_logs
 from castlake.sources.tables import RawTables, read_days
 
 FACT_COLUMNS = {
@@ -100,14 +101,15 @@ def _days(start: dt.date, end: dt.date) -> list[dt.date]:
     return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
 
 
-def source_checks(raw: RawTables, start: dt.date, end: dt.date,
-                  tz: str = "UTC") -> dict[str, DataFrame]:
+def source_checks(raw: RawTables, start: dt.date, end: dt.date, tz: str = "UTC",
+                  lines: DataFrame | None = None) -> dict[str, DataFrame]:
     """Checked rows of the five fact loaders for the source days ``start..end``.
 
     Each source is cut to its own notion of "that day's input" with a filter
     the Parquet scan can use: epoch ranges for comments and payments, the
     filing day for gifts, year/month/day for the hourly fact, and the
-    folder day for log lines.
+    folder day for log lines. ``lines`` are the log lines of these days, if
+    they don't come from the raw table.
     """
     lo, _ = epoch_day_bounds(start, tz)
     _, hi = epoch_day_bounds(end, tz)
@@ -117,7 +119,8 @@ def source_checks(raw: RawTables, start: dt.date, end: dt.date,
     for d in day_list:
         hour_days = hour_days | ((F.col("year") == d.year) & (F.col("month") == d.month)
                                  & (F.col("day") == d.day))
-    lines = raw.play_log_lines.where(folder_day("log_path").between(start, end))
+    if lines is None:
+        lines = raw.play_log_lines.where(folder_day("log_path").between(start, end))
     return {
         "plays": facts.play_checks(lines),
         "comments": facts.comment_checks(raw.comment_audit.where(in_epoch), raw.live_channels,
@@ -141,15 +144,20 @@ def reject_rows(checks: DataFrame) -> DataFrame:
 
 
 class WarehouseRun:
-    """Runs of the warehouse stored under ``root``, fed by the raw tables of ``raw_root``."""
+    """Runs of the warehouse stored under ``root``, fed by the raw tables of ``raw_root``.
+
+    With ``log_root``, plays are loaded from its dated log folders instead of the raw table of
+    log lines, and a run reads only the folders of its own days.
+    """
 
     def __init__(self, spark: SparkSession, raw_root: str, root: str,
-                 config: RunConfig | None = None):
+                 config: RunConfig | None = None, log_root: str | None = None):
         self.spark = spark
         self.raw_root = raw_root
         self.raw = RawTables(spark, raw_root)
         self.root = root.rstrip("/")
         self.config = config or RunConfig()
+        self.log_root = log_root
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -166,7 +174,8 @@ class WarehouseRun:
         three outputs: the fact table, the rejects (each row kept as JSON beside its day and
         reason) and the load audit. All days are replaced, also those that are now empty.
         """
-        for name, checks in source_checks(self.raw, start, end, self.config.tz).items():
+        lines = scan_logs(self.spark, self.log_root, start, end) if self.log_root else None
+        for name, checks in source_checks(self.raw, start, end, self.config.tz, lines).items():
             checks = checks.persist(StorageLevel.MEMORY_AND_DISK)
             rows = facts.loaded(checks, FACT_COLUMNS[name])
             if name in KEPT_WHEN_EMPTY:

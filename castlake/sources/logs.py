@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from castlake.sinks.files import path_exists
+
 
 def day_folders(root: str, start: dt.date, end: dt.date) -> list[str]:
     """The dated folders of ``start..end``; reading only these prunes every other day."""
@@ -22,9 +24,12 @@ def scan_logs(spark: SparkSession, root: str, start: dt.date, end: dt.date) -> D
     Files are read in place, recursively, with the file path from the
     reader's metadata. Line numbers restart at 1 in each file: a text file
     is split into byte ranges only when large, and the numbering window is
-    partitioned by file, so no step sees more than one file's lines.
+    partitioned by file, so no step sees more than one file's lines. A day
+    without a folder has no lines.
     """
-    paths = day_folders(root, start, end)
+    paths = [p for p in day_folders(root, start, end) if path_exists(spark, p)]
+    if not paths:
+        return spark.createDataFrame([], "log_path string, line_no long, value string")
     lines = (spark.read.option("recursiveFileLookup", "true").option("wholetext", "false")
              .text(paths)
              .select(F.col("_metadata.file_path").alias("log_path"),

@@ -3,8 +3,10 @@
 Prefix filtering: with every set in one order, rarest shingle first, two similar sets share
 a shingle among their first few. Only these prefixes are joined. The pairs that come out
 must pass three more filters before their sets are compared: on length, on the position of
-the shared shingle, and on the rest of the sets, which is bounded from below by one parity
-bit for each of 512 classes of shingles.
+the shared shingle, and on the rest of the sets: classes of shingles in which one set has an
+odd number and the other an even one bound their difference from below. 512 classes sort out
+most pairs; what is left is compared by as many classes as a set has shingles, so that long
+texts are told apart too before their sets travel.
 
 What is wanted are the groups that links form, so not every pair of a large group matters.
 Equal sets are one node from the start. For every shared shingle, all nodes are first
@@ -36,7 +38,7 @@ BLOCK_BYTES = 1 << 18
 MOST_BROADCAST_KEYS = 1_000_000
 
 SETS_SCHEMA = ("doc_id long, text_key long, node long, size int, sketch array<long>, "
-               "prefix array<long>")
+               "prefix array<long>, classes binary")
 
 
 def _frequencies(docs: DataFrame, words: int) -> bytes:
@@ -105,8 +107,9 @@ def _sets(docs: DataFrame, words: int, percent: int, frequencies: bytes) -> Data
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(c).slice(first, texts) for c in ("doc_id", "text_key")),
                      pa.array(_nodes(values, starts).view(np.int64)), pa.array(sizes.astype(np.int32)),
-                     _lists(np.full(texts, SKETCH_WORDS), sketch), _lists(length, prefix.view(np.int64))],
-                    names=["doc_id", "text_key", "node", "size", "sketch", "prefix"])
+                     _lists(np.full(texts, SKETCH_WORDS), sketch), _lists(length, prefix.view(np.int64)),
+                     pa.array(_classes(values, owner, sizes), pa.binary())],
+                    names=["doc_id", "text_key", "node", "size", "sketch", "prefix", "classes"])
 
     return docs.mapInArrow(describe, SETS_SCHEMA)
 
@@ -117,6 +120,22 @@ def _lists(lengths: np.ndarray, values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds), pa.array(values))
 
 
+def _classes(values: np.ndarray, owner: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """Parity bits of each set, one for each of its classes: a power of two, at least its size."""
+    width = 1 << np.ceil(np.log2(np.maximum(sizes, 64))).astype(np.int64)
+    bounds = np.concatenate([[0], np.cumsum(width)])
+    at = bounds[owner] + (values & (width - 1).astype(np.uint64)[owner]).astype(np.int64)
+    bits = np.packbits((np.bincount(at, minlength=bounds[-1]) & 1).astype(np.uint8)).tobytes()
+    return [bits[a:b] for a, b in zip(bounds[:-1] // 8, bounds[1:] // 8, strict=True)]
+
+
+def _least_difference(x: bytes, y: bytes) -> int:
+    """How many shingles at least are in one of two sets only, by their parity bits."""
+    width = min(len(x), len(y))        # the finer classes add up to the coarser ones
+    x, y = (np.bitwise_xor.reduce(np.frombuffer(v, dtype=np.uint64).reshape(-1, width // 8)) for v in (x, y))
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def _nodes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A hash of each whole set."""
     sums = np.zeros(len(values) + 1, dtype=np.uint64)
@@ -133,8 +152,8 @@ def _may_link(percent: int, left: str, right: str) -> Column:
             & (differing * (100 + percent) <= (a + b) * (100 - percent)))
 
 
-def _known_keys(df: DataFrame, keys: DataFrame) -> DataFrame:
-    """``keys`` to join ``df`` with: broadcast if their number allows."""
+def _known_keys(keys: DataFrame) -> DataFrame:
+    """``keys`` to join a larger table with: broadcast if their number allows."""
     return F.broadcast(keys) if keys.count() <= MOST_BROADCAST_KEYS else keys
 
 
@@ -142,12 +161,31 @@ def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, perc
             folder: str) -> DataFrame:
     """The pairs (a, b) of nodes whose whole sets are similar enough."""
     spark = pairs.sparkSession
-    pairs.write.parquet(os.path.join(folder, "pairs"))
-    pairs = spark.read.schema("a long, b long").parquet(os.path.join(folder, "pairs"))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    keys = sets.join(wanted, "node").groupBy("node").agg(F.min("text_key").alias("text_key"))
-    keys.select("text_key").distinct().write.parquet(os.path.join(folder, "keys"))
-    keys = spark.read.schema("text_key long").parquet(os.path.join(folder, "keys"))
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(os.path.join(folder, name))
+        return spark.read.schema(df.schema).parquet(os.path.join(folder, name))
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, x, y = (batch.column(c).to_pylist() for c in ("sizes", "x", "y"))
+            keep = [_least_difference(v, w) * (100 + percent) <= n * (100 - percent)
+                    for n, v, w in zip(sizes, x, y, strict=True)]
+            yield batch.select(["a", "b", "a_key", "b_key"]).filter(pa.array(keep, pa.bool_()))
+
+    pairs = stored(pairs, "candidates")
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "nodes")
+    sketches = stored(sets.join(_known_keys(wanted), "node").groupBy("node").agg(
+        F.min("text_key").alias("key"), F.first("size").alias("size"), F.first("classes").alias("classes")),
+        "sketches")
+    left, right = (sketches.select(*[F.col(c).alias(f"{side}_{c}") for c in sketches.columns]) for side in "ab")
+    pairs = stored(
+        pairs.join(left, F.col("a") == F.col("a_node")).join(right, F.col("b") == F.col("b_node"))
+        .select("a", "b", "a_key", "b_key", (F.col("a_size") + F.col("b_size")).alias("sizes"),
+                F.col("a_classes").alias("x"), F.col("b_classes").alias("y"))
+        .mapInArrow(sift, "a long, b long, a_key long, b_key long"), "pairs")
+    keys = stored(pairs.select(F.explode(F.array("a_key", "b_key")).alias("text_key")).distinct(), "keys")
+    pairs = pairs.select("a", "b")
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,7 +197,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, perc
                      pa.array([content[8 * a:8 * b] for a, b in zip(starts[:-1], starts[1:], strict=True)],
                               pa.binary())], names=["node", "shingles"])
 
-    texts = docs.join(_known_keys(docs, keys), "text_key", "left_semi").select("text")
+    texts = docs.join(_known_keys(keys), "text_key", "left_semi").select("text")
     # Both joins below reuse the exchange of this one.
     shingles = texts.mapInArrow(shingle, "node long, shingles binary").dropDuplicates(["node"])
 
@@ -174,9 +212,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, perc
 
     joined = pairs.join(shingles.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a") \
         .join(shingles.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
-    joined.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long").write.parquet(
-        os.path.join(folder, "links"))
-    return spark.read.schema("a long, b long").parquet(os.path.join(folder, "links"))
+    return stored(joined.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"), "links")
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id",

@@ -186,8 +186,9 @@ def repeated_spans(docs: DataFrame, length: int, folder: str,
     found = stored(docs.select("text_key", "text").mapInArrow(split, STRETCHES_SCHEMA), "stretches")
     anchors = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("low"),
                                           F.max("content").alias("high")).where("n > 1")
-    found = stored(found.join(anchors.select("anchor", (F.col("low") < F.col("high")).alias("mixed")),
-                              "anchor"), "repeated")
+    # Spark splits a very common anchor among tasks only if no aggregate stands below the join.
+    anchors = stored(anchors.select("anchor", (F.col("low") < F.col("high")).alias("mixed")), "anchors")
+    found = stored(found.join(anchors, "anchor"), "repeated")
 
     one = F.min(F.struct("text_key", "start", "passages")).alias("one")
     different = found.where("mixed").groupBy("anchor", "content").agg(F.count("*").alias("copies"), one)

@@ -21,6 +21,8 @@ FOCUS_PAGES = ["首页频道页||推荐", "首页频道页||少儿", "首页频
 REPORT_START = dt.date(2024, 5, 1)
 REPORT_END = dt.date(2024, 5, 7)
 REPORT_BIDS = ["12", "9"]
+# The same platforms as the daily video plays name them.
+REPORT_PLATFORMS = ["iphone", "android"]
 # Neighbour pages kept per page, day, platform and direction before bucketing.
 TOP_NEIGHBOURS = 100
 # Clicks explored from a focus page by the reach report.

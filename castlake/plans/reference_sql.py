@@ -575,6 +575,25 @@ SELECT n.focus, s.date, s.bid, s.url, s.pv, s.uv, s.entrypagecount, s.exitpageco
 FROM page_stats s JOIN near n ON s.url = n.page
 WHERE s.date BETWEEN DATE '2024-05-01' AND DATE '2024-05-07' AND s.bid IN ('12', '9')"""
 
+VIDEO_CATALOG_SQL = """
+SELECT v.id AS vid, v.title AS vid_title, v.pid, c.title AS pid_title, k.id AS cid,
+       k.classcn AS cid_title
+FROM videos v, collections c, classes k WHERE v.pid = c.id AND v.rootid = k.id"""
+
+TITLE_TO_VIDEO_SQL = f"""WITH {FLOW_CTE},
+catalog AS ({VIDEO_CATALOG_SQL}),
+titles AS (SELECT DISTINCT focus, vid_title FROM flow
+           WHERE url_1 IN ('点播', '离线播放') AND vid_title <> '')
+SELECT t.focus, t.vid_title, min(c.vid) AS vid
+FROM titles t JOIN catalog c ON c.vid_title = t.vid_title GROUP BY t.focus, t.vid_title"""
+
+NEIGHBOUR_VIDEO_PLAYS_SQL = f"""
+WITH named AS ({TITLE_TO_VIDEO_SQL}),
+catalog AS ({VIDEO_CATALOG_SQL})
+SELECT n.focus, p.date, p.bid, c.*, p.vv
+FROM named n JOIN video_plays p ON p.vid = n.vid JOIN catalog c ON c.vid = n.vid
+WHERE p.date BETWEEN DATE '2024-05-01' AND DATE '2024-05-07' AND p.bid IN ('iphone', 'android')"""
+
 ALL_PAGES_FLOW_SQL = """
 WITH rows AS (
   SELECT url AS page, 'in' AS direction, date, bid, ref AS neighbour, pv, uv

@@ -86,6 +86,9 @@ class Warehouse:
         return pageflow.focus_page_stats(self.raw.page_stats, D.FOCUS_PAGES, D.REPORT_START,
                                          D.REPORT_END, D.REPORT_BIDS)
 
+    def video_catalog(self) -> DataFrame:
+        return pageflow.video_catalog(self.raw.videos, self.raw.collections, self.raw.classes)
+
 
 def _in_range(df: DataFrame, start, end) -> DataFrame:
     from pyspark.sql import functions as F
@@ -333,6 +336,21 @@ def page_reach(spark: SparkSession, root: str) -> DataFrame:
     return pageflow.page_reach(RawTables(spark, root).page_edges, D.FOCUS_PAGES, D.REACH_MAX_HOPS)
 
 
+def video_catalog(spark: SparkSession, root: str) -> DataFrame:
+    return Warehouse(spark, root).video_catalog()
+
+
+def title_to_video(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return pageflow.title_to_video(pageflow.video_neighbour_titles(wh.flow()), wh.video_catalog())
+
+
+def neighbour_video_plays(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return pageflow.neighbour_video_plays(wh.flow(), wh.video_catalog(), wh.raw.video_plays,
+                                          D.REPORT_START, D.REPORT_END, D.REPORT_PLATFORMS)
+
+
 def new_user_retention(spark: SparkSession, root: str) -> DataFrame:
     return reports.new_user_retention(Warehouse(spark, root).engagement(), D.HISTORY_START)
 

@@ -29,6 +29,10 @@ RAW_COLUMNS = {
     "page_edges": ["date", "bid", "ref", "url", "pv", "uv"],
     "page_stats": ["date", "bid", "url", "pv", "uv", "entrypagecount", "exitpagecount"],
     "user_profiles": ["uuid", "profile_json"],
+    "videos": ["id", "title", "pid", "rootid"],
+    "collections": ["id", "title"],
+    "classes": ["id", "classcn"],
+    "video_plays": ["date", "bid", "vid", "vv"],
 }
 
 
@@ -90,6 +94,22 @@ class RawTables:
     def user_profiles(self) -> DataFrame:
         return self.read("user_profiles")
 
+    @cached_property
+    def videos(self) -> DataFrame:
+        return self.read("videos")
+
+    @cached_property
+    def collections(self) -> DataFrame:
+        return self.read("collections")
+
+    @cached_property
+    def classes(self) -> DataFrame:
+        return self.read("classes")
+
+    @cached_property
+    def video_plays(self) -> DataFrame:
+        return self.read("video_plays")
+
 
 def read_days(spark: SparkSession, path: str, start: dt.date | str | None = None,
               end: dt.date | str | None = None, date_col: str = "date",

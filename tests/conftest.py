@@ -14,7 +14,7 @@ from castlake.session import build_session
 
 TABLES = ["play_log_lines", "comment_audit", "live_channels", "gift_events", "pay_orders",
           "live_view_hours", "live_users", "live_rooms", "page_edges", "page_stats",
-          "user_profiles"]
+          "user_profiles", "videos", "collections", "classes", "video_plays"]
 
 
 def data_dir(scale: str = "sf0.01") -> str:

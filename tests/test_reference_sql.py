@@ -52,6 +52,9 @@ EXACT = {
     "neighbour_page_stats": R.NEIGHBOUR_PAGE_STATS_SQL,
     "all_pages_flow": R.ALL_PAGES_FLOW_SQL,
     "page_reach": R.PAGE_REACH_SQL,
+    "video_catalog": R.VIDEO_CATALOG_SQL,
+    "title_to_video": R.TITLE_TO_VIDEO_SQL,
+    "neighbour_video_plays": R.NEIGHBOUR_VIDEO_PLAYS_SQL,
     "new_user_retention": R.NEW_USER_RETENTION_SQL,
     "payer_conversion": R.PAYER_CONVERSION_SQL,
 }

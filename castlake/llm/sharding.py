@@ -2,9 +2,11 @@
 
 Balanced label propagation: every document starts in a shard by hash. In each round a
 document looks up, for every key it shares with others, the shard that holds most of them,
-and moves there as far as the shard's quota allows. Afterwards all documents are numbered
-in the order of shard and key, and the numbers are cut into equal ranges. This makes the
-sizes exact, and a group is parted only where a range ends inside it. DataFrame code throughout.
+and moves there as far as the shard's quota allows. A group with more
+documents than a shard takes no part and comes after the last shard. Afterwards all documents
+are numbered in the order of shard and key, and the numbers are cut into equal ranges. This
+makes the sizes exact, and a group is parted only where a range ends inside it. DataFrame code
+throughout.
 """
 
 from __future__ import annotations
@@ -51,17 +53,26 @@ def propagate_labels(nodes: DataFrame, links: DataFrame, shards: int, rounds: in
     """(node, shard, anchor, anchor_size) after the last round.
 
     ``links`` has (node, key); nodes with a key in common are linked. ``anchor`` is the key
-    a node follows, null for nodes that share no key.
+    a node follows, null for nodes that share no key. A key with more nodes than a shard has
+    a number of its own after the last shard, for the nodes that have no smaller one.
     """
     groups = links.groupBy("key").agg(F.count("*").alias("key_size")).where("key_size > 1")
     links = _stored(links.join(groups, "key"), folder, "links")
+    rows = nodes.count()
+    whole = F.col("key_size") > rows / shards
+    large = [r.key for r in links.where(whole).select("key").distinct().orderBy("key").collect()]
+    least = links.groupBy("node").agg(F.min("key_size").alias("key_size"))
+    settled = least.where(whole).count() if large else 0
+    # The other nodes fill so many shards.
+    shards = max(1, -(-(rows - settled) * shards // max(rows, 1)))
     start = F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int")
+    small = links.where(~whole)
     # Only linked nodes ever move, so the rounds carry no others.
-    moving = _stored(links.select("node", "key", "key_size", start.alias("shard")), folder, "round-0")
+    moving = _stored(small.select("node", "key", "key_size", start.alias("shard")), folder, "round-0")
     resting = {r.shard: r["count"] for r in
                nodes.select(start.alias("shard")).groupBy("shard").count().collect()}
-    capacity = sum(resting.values()) / shards * (1 + slack)
-    linked = {r.shard: r["count"] for r in moving.select("node", "shard").distinct()
+    capacity = (rows - settled) / shards * (1 + slack)
+    linked = {r.shard: r["count"] for r in links.select("node", start.alias("shard")).distinct()
               .groupBy("shard").count().collect()}
     resting = {s: n - linked.get(s, 0) for s, n in resting.items()}
     for turn in range(1, rounds + 1):
@@ -87,8 +98,12 @@ def propagate_labels(nodes: DataFrame, links: DataFrame, shards: int, rounds: in
         moved = pull.select("node", F.when((F.col("shard") != F.col("target"))
                                            & (draw < F.element_at(share, F.col("target"))),
                                            F.col("target")).otherwise(F.col("shard")).alias("shard"))
-        moving = _stored(links.join(moved, "node"), folder, f"round-{turn}") \
+        moving = _stored(small.join(moved, "node"), folder, f"round-{turn}") \
             .select("node", "key", "key_size", "shard")
+    if large:
+        after = F.create_map(*[F.lit(x) for i, key in enumerate(large) for x in (key, shards + i)])
+        moving = moving.unionByName(links.where(whole).select(
+            "node", "key", "key_size", F.element_at(after, F.col("key")).alias("shard")))
     anchors = moving.groupBy("node").agg(F.min(F.struct("key_size", "key", "shard")).alias("a"))
     return nodes.join(anchors, "node", "left").select(
         "node", F.coalesce("a.shard", start).alias("shard"), F.col("a.key").alias("anchor"),

@@ -127,4 +127,5 @@ def test_shards_are_even_and_keep_groups_together(spark):
         if 300 <= r.node < 700:
             shards.setdefault(r.node // 4, set()).add(r.shard)
     assert sum(len(s) > 1 for s in shards.values()) <= 20
+    assert len({r.shard for r in rows if r.node < 300}) <= 4         # 2.1 shards' worth of rows
     assert sharding.assign_shards(nodes.limit(0), links.limit(0), 7).count() == 0

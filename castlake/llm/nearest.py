@@ -106,7 +106,8 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 5, vec_id: str = "vec_id
 
     ranges = min(RANGES, max(2, common["n"] // LEAST_IN_RANGE))
     cuts = [i / ranges for i in range(1, ranges)]
-    borders = {r.curve: np.array(r.cuts) for r in good.select("vector").mapInArrow(keys, "curve int, key long")
+    # A common vector can span several borders; the empty ranges between them would use up REACH.
+    borders = {r.curve: np.unique(r.cuts) for r in good.select("vector").mapInArrow(keys, "curve int, key long")
                .groupBy("curve").agg(F.percentile_approx("key", cuts, 10_000).alias("cuts")).collect()}
     candidate_parts = -(-common["n"] // ranges // MOST_CANDIDATES) or 1
     query_parts = -(-common["queries"] * (2 * REACH + 1) // ranges // MOST_QUERIES) or 1

@@ -105,6 +105,22 @@ def test_nearest_neighbours_against_brute_force(spark):
     assert nearest.nearest(table.where("vec_id < 3"), "true").count() == 6
 
 
+def test_near_copies_of_a_very_common_vector_find_it(spark):
+    draw = np.random.RandomState(8)
+    vectors = draw.normal(size=(1000, 16))
+    vectors[:400] = vectors[0]
+    vectors[400:600] = vectors[0] + 0.01 * draw.normal(size=(200, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)],
+                                  "vec_id long, embedding array<double>")
+    found = nearest.nearest(table, "vec_id between 400 and 599").collect()
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    score = units[400:600] @ units.T
+    score[np.arange(200), np.arange(400, 600)] = -9
+    fifth = np.sort(score, axis=1)[:, -5]
+    assert len(found) == 1000
+    assert all(r.score > fifth[r.query_id - 400] - 1e-9 for r in found)
+
+
 def test_hilbert_keys_step_to_neighbours():
     grid = np.arange(64)
     keys = nearest.hilbert_keys(grid % 8, grid // 8, 3)

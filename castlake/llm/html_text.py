@@ -35,6 +35,8 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
 # Elements whose content is never text of the page.
 HIDDEN = frozenset("""button datalist head iframe noscript object script select style svg template
     textarea title video audio canvas math""".split())
+# Those that hold no elements: without an end tag they reach to the end of the page.
+RAW_TEXT = frozenset("iframe script style textarea title".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # An opening tag ends open elements of these kinds, up to the nearest block of another kind.
 ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"},
@@ -100,7 +102,8 @@ def read_page(tree: Tree, page: int, html: str) -> None:
             line.append(" ")
         elif tag in HIDDEN and not end and not found[3].endswith("/"):
             close = re.compile(rf"</{re.escape(tag)}\b[^>]*(?:>|\Z)", re.I).search(html, at)
-            at = close.end() if close else len(html)
+            if close or tag in RAW_TEXT:
+                at = close.end() if close else len(html)
         elif tag in BLOCKS:
             flush()
             link = False

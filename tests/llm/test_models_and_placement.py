@@ -51,6 +51,8 @@ def test_main_text_of_pages(spark):
                     "</article><footer>&copy; me</footer>", "T & U\nOne two three\nFéte"),
         "comments": ("<div id='header'>Site</div><div class='entry-content'><p>Text.</p></div>"
                      "<div class='comments'><p>First!</p></div><form>Mail<input></form>", "Text."),
+        "open head": ("<head><title>Site</title><style>p {}</style><body><article><p>One two three."
+                      "</article>", "One two three."),
         "cut": ("<article><p>Start of &amp", "Start of &"), "empty": ("", ""), "null": (None, ""),
     }
     rows = spark.createDataFrame([(k, v[0], 1) for k, v in pages.items()], "url string, html string, text int")

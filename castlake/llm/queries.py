@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castlake.llm import (byte_bpe, exact_dedup, html_text, jaccard_join, nearest,
-                           packing, repeated_text, sharding, token_counts, toxicity)
+                           packing, ranked_search, repeated_text, sharding, token_counts, toxicity)
 from castlake.session import new_run_folder
 
 # Documents whose id has this remainder are held out from training.
@@ -102,3 +102,9 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     pieces = packing.pack(_table(spark, sf_dir, "documents"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def best_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    index = ranked_search.build_index(_table(spark, sf_dir, "documents"), new_run_folder(spark, "search-index"))
+    return ranked_search.search(spark, index, _table(spark, sf_dir, "benchmark"))

@@ -9,6 +9,7 @@ process, so values from different tasks can be joined.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -82,6 +83,46 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
+def word_spans(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of all words: runs of bytes that the table ``inside`` marks. A word
+    never goes on from one text into the next."""
+    part = np.zeros(len(data) + 1, dtype=bool)
+    part[:-1] = inside[data]
+    before, after = np.zeros_like(part), np.zeros_like(part)
+    before[1:], after[:-1] = part[:-1], part[1:]
+    before[bounds] = False
+    after[bounds - 1] = False
+    return np.flatnonzero(part & ~before), np.flatnonzero(part & ~after) + 1
+
+
+LONG_WORD = 48
+_LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of every word ``data[start:end]``, eight bytes at a time.
+
+    Each step spreads what it has read over all bits, so words of a regular pattern don't
+    meet, as they can in hashes that add up letters times powers.
+    """
+    padded = np.zeros(len(data) + 8, dtype=np.uint8)
+    padded[:-8] = data
+    eight = np.ndarray(len(data) + 1, dtype="<u8", buffer=padded, strides=(1,))
+    left = ends - starts
+    out = mix(left.astype(np.uint64) * BASE)
+    open_ = np.flatnonzero((left > 0) & (left <= LONG_WORD))
+    at = 0
+    while len(open_):
+        rest = left[open_] - at
+        read = eight[starts[open_] + at] & _LOW_BYTES[np.minimum(rest, 8)]
+        out[open_] = mix((out[open_] ^ read) * BASE + np.uint64(1))
+        open_, at = open_[rest > 8], at + 8
+    for i in np.flatnonzero(left > LONG_WORD):
+        digest = blake2b(data[starts[i]:ends[i]].tobytes(), digest_size=8).digest()
+        out[i] = int.from_bytes(digest, "little")
+    return out
+
+
 def shingle_hashes(data: np.ndarray, bounds: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct word shingles of each text: (hashes, bounds), sorted within a text.
 
@@ -90,19 +131,10 @@ def shingle_hashes(data: np.ndarray, bounds: np.ndarray, words: int) -> tuple[np
     text without words has none.
     """
     texts = len(bounds) - 1
-    space = np.ones(len(data) + 1, dtype=bool)
-    space[:-1] = SPACES[data]
-    inner = np.zeros(len(data) + 1, dtype=bool)   # the byte goes on with the word before it
-    inner[1:] = ~space[:-1]
-    inner[bounds] = False
-    starts = np.flatnonzero(~space & ~inner)
+    starts, ends = word_spans(data, bounds, ~SPACES)
     if not len(starts):
         return np.zeros(0, dtype=np.uint64), np.zeros(texts + 1, dtype=np.int64)
-    stop = space.copy()
-    stop[bounds] = True
-    stops = np.flatnonzero(stop)
-    ends = stops[np.searchsorted(stops, starts, side="right")]
-    word = SubstringHashes(LOWER[data]).of(starts, ends)
+    word = word_hashes(LOWER[data], starts, ends)
     first = np.searchsorted(starts, bounds)        # of each text, in words
     count = np.diff(first)
     shingles = np.where(count >= words, count - words + 1, np.minimum(count, 1))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castlake.llm import (byte_bpe, exact_dedup, html_text, jaccard_join, nearest,
+from castlake.llm import (byte_bpe, exact_dedup, html_text, jaccard_join, license_scan, nearest,
                            packing, ranked_search, repeated_text, sharding, token_counts, toxicity)
 from castlake.session import new_run_folder
 
@@ -108,3 +108,20 @@ def best_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten documents that rank highest for each benchmark item."""
     index = ranked_search.build_index(_table(spark, sf_dir, "documents"), new_run_folder(spark, "search-index"))
     return ranked_search.search(spark, index, _table(spark, sf_dir, "benchmark"))
+
+
+def license_statements(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licence statements of every document: places of the base phrases, and all labels."""
+    found = license_scan.find_licenses(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    base = F.filter("findings", lambda x: x["base"])
+    kept = F.filter("findings", lambda x: x["base"] | x["kept"])
+    starts = F.transform(base, lambda x: x["first_word"])
+
+    def labels(findings):
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(findings, lambda x: x["label"]))), ",")
+
+    strength = F.array_max(F.transform(kept, lambda x: license_scan.weight(x["priority"])))
+    return found.select("document.doc_id", "n_words", F.size(base).cast("long").alias("n_base"),
+                        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+                        labels(base).alias("base_labels"), labels(kept).alias("labels"),
+                        F.coalesce(strength, F.lit(0.0)).alias("score"))

@@ -9,7 +9,7 @@ DataFrame code; texts are read once and never shuffled unless they are asked for
 from __future__ import annotations
 
 import os
-from zlib import crc32
+from hashlib import md5
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +38,7 @@ class DigestIndex:
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 64):
         self.spark, self.buckets = spark, buckets
-        self.name = f"text_digests_{crc32(folder.encode()):08x}"
+        self.name = f"text_digests_{md5(folder.encode()).hexdigest()}"
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({INDEX_COLUMNS}) USING parquet "
                   f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS "
                   f"LOCATION '{folder}'")
@@ -54,21 +54,10 @@ class DigestIndex:
         self.spark.catalog.refreshTable(self.name)
 
 
-def mark_duplicates(docs: DataFrame, index: DigestIndex, batch: str, doc_id: str = "doc_id",
-                    text: str = "text", carry: bool = False) -> DataFrame:
-    """Mark which documents stay, and add their texts to the index.
-
-    Returns one row for each input row: doc_id, keep_id (document that stays for this text),
-    group_size (rows of this batch with the text), kept and text_sha256. With ``carry`` the
-    struct column ``document`` holds all input columns.
-
-    Of equal texts in the batch the smallest doc_id stays, null ids last; of repeated rows
-    with that id exactly one. Texts that an earlier batch brought are dropped, and keep_id
-    names the earlier document. Run again with the same ``batch`` name after a failure, it
-    gives the same answer. Null texts count as empty; an empty table gives no rows.
-    """
+def _grouped(docs: DataFrame, index: DigestIndex, batch: str, doc_id: str, text: str,
+             columns: list[Column]) -> tuple[DataFrame, DataFrame]:
+    """The documents numbered by ``row``, and one row for each text with the one that stays."""
     spark, folder = docs.sparkSession, new_run_folder(docs.sparkSession, "exact-dedup")
-    columns = [F.struct("*").alias("document")] if carry else []
     digests = docs.select(F.col(doc_id).cast("long").alias("doc_id"),
                           text_digest(F.col(text)).alias("digest"),
                           F.monotonically_increasing_id().alias("row"), *columns)
@@ -84,7 +73,35 @@ def mark_duplicates(docs: DataFrame, index: DigestIndex, batch: str, doc_id: str
     groups = groups.join(known.hint("merge"), "digest").select(
         "digest", "keep_id", "group_size",
         F.when(F.col("new"), F.col("first.row")).alias("kept_row"))
+    groups.write.parquet(os.path.join(folder, "groups"))     # Spark can then split a hot digest
+    return digests, spark.read.schema(groups.schema).parquet(os.path.join(folder, "groups"))
+
+
+def mark_duplicates(docs: DataFrame, index: DigestIndex, batch: str, doc_id: str = "doc_id",
+                    text: str = "text") -> DataFrame:
+    """Mark which documents stay, and add their texts to the index.
+
+    Returns one row for each input row: doc_id, keep_id (document that stays for this text),
+    group_size (rows of this batch with the text), kept and text_sha256.
+
+    Of equal texts in the batch the smallest doc_id stays, null ids last; of repeated rows
+    with that id exactly one. Texts that an earlier batch brought are dropped, and keep_id
+    names the earlier document. Run again with the same ``batch`` name after a failure, it
+    gives the same answer. Null texts count as empty; an empty table gives no rows.
+    """
+    digests, groups = _grouped(docs, index, batch, doc_id, text, [])
     return digests.join(groups, "digest").select(
         "doc_id", "keep_id", "group_size",
         F.coalesce(F.col("row") == F.col("kept_row"), F.lit(False)).alias("kept"),
-        F.col("digest").alias("text_sha256"), *(["document"] if carry else []))
+        F.col("digest").alias("text_sha256"))
+
+
+def drop_duplicates(docs: DataFrame, index: DigestIndex, batch: str, doc_id: str = "doc_id",
+                    text: str = "text") -> DataFrame:
+    """The documents that ``mark_duplicates`` keeps, with all their columns.
+
+    They are found by row number, so that many copies of one text don't meet in one task.
+    """
+    digests, groups = _grouped(docs, index, batch, doc_id, text, [F.struct("*").alias("document")])
+    kept = groups.select(F.col("kept_row").alias("row")).where("row is not null")
+    return digests.join(kept, "row", "left_semi").select("document.*")

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from castlake.llm.batches import document_batches
+from castlake.llm.batches import document_batches, giving_back
 from castlake.llm.components import connected_components
 from castlake.llm.text_bytes import BASE, mix, shingle_hashes, text_blocks
 from castlake.session import new_run_folder
@@ -73,7 +73,7 @@ def _frequencies(docs: DataFrame, words: int) -> bytes:
             yield from rows(slices)
 
     schema = "slice int, counts binary"
-    summed = docs.select("text").mapInArrow(count, schema).repartition("slice").mapInArrow(add, schema)
+    summed = docs.select("text").mapInArrow(giving_back(count), schema).repartition("slice").mapInArrow(add, schema)
     total = np.zeros((FREQUENCY_SLICES, width), dtype=np.int64)
     for row in summed.collect():
         total[row.slice] = np.frombuffer(row.counts, dtype="<i8")
@@ -111,7 +111,7 @@ def _sets(docs: DataFrame, words: int, percent: int, frequencies: bytes) -> Data
                      pa.array(_classes(values, owner, sizes), pa.binary())],
                     names=["doc_id", "text_key", "node", "size", "sketch", "prefix", "classes"])
 
-    return docs.mapInArrow(describe, SETS_SCHEMA)
+    return docs.mapInArrow(giving_back(describe), SETS_SCHEMA)
 
 
 def _lists(lengths: np.ndarray, values: np.ndarray) -> pa.ListArray:
@@ -183,7 +183,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, perc
         pairs.join(left, F.col("a") == F.col("a_node")).join(right, F.col("b") == F.col("b_node"))
         .select("a", "b", "a_key", "b_key", (F.col("a_size") + F.col("b_size")).alias("sizes"),
                 F.col("a_classes").alias("x"), F.col("b_classes").alias("y"))
-        .mapInArrow(sift, "a long, b long, a_key long, b_key long"), "pairs")
+        .mapInArrow(giving_back(sift), "a long, b long, a_key long, b_key long"), "pairs")
     keys = stored(pairs.select(F.explode(F.array("a_key", "b_key")).alias("text_key")).distinct(), "keys")
     pairs = pairs.select("a", "b")
 
@@ -199,7 +199,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, perc
 
     texts = docs.join(_known_keys(keys), "text_key", "left_semi").select("text")
     # Both joins below reuse the exchange of this one.
-    shingles = texts.mapInArrow(shingle, "node long, shingles binary").dropDuplicates(["node"])
+    shingles = texts.mapInArrow(giving_back(shingle), "node long, shingles binary").dropDuplicates(["node"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -212,7 +212,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, perc
 
     joined = pairs.join(shingles.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a") \
         .join(shingles.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
-    return stored(joined.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"), "links")
+    return stored(joined.select("a", "b", "x", "y").mapInArrow(giving_back(compare), "a long, b long"), "links")
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id",

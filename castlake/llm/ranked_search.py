@@ -252,7 +252,8 @@ def _threshold(block, index: DataFrame, size: int) -> np.ndarray:
     documents = index.where("terms > 0")
     first = best(documents.select("row", "terms", "sketch").mapInArrow(highest, "item_id long, row long, score long"),
                  F.col("rank") <= size).select("row").distinct()
-    exact = documents.select("row", "terms", "text").join(first, "row") \
+    # No more rows than the block has terms, times ``size``.
+    exact = documents.select("row", "terms", "text").join(F.broadcast(first), "row") \
         .mapInArrow(score, "item_id long, row long, score long")
     threshold = np.ones(len(block.value.ids), dtype=np.int64)
     for row in best(exact, F.col("rank") == size).collect():         # one row for each query at most

@@ -8,7 +8,7 @@ full are repeated in full. The others are sorted by suffix arrays, one for each
 some megabytes, whose common prefixes tell which passages are repeated.
 
 An anchor with very many different stretches, such as the border of a licence text, would
-not fit one task. Its passages are counted by hash instead, spread over all tasks.
+take too much memory. Its passages are counted by hash instead, spread over all tasks.
 """
 
 from __future__ import annotations
@@ -21,16 +21,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castlake.llm.batches import document_batches
+from castlake.llm.batches import document_batches, giving_back
 from castlake.llm.suffix_array import permuted_common_prefixes, suffix_array
 from castlake.llm.text_bytes import SubstringHashes, text_blocks
 from castlake.session import new_run_folder
 
 ANCHOR_BYTES = 32
 BLOCK_BYTES = 1 << 18
-SHARD_BYTES = 1 << 20
-# Different stretches of one anchor that a shard takes; more are counted by hash.
-MOST_STRETCHES = 20_000
+# A shard is closed once it has so many bytes. An anchor with more bytes than the second
+# number is counted by hash, so no shard is larger than both together.
+SHARD_BYTES = 1 << 19
+MOST_BYTES = 1 << 20
 
 STRETCHES_SCHEMA = "text_key long, anchor long, content long, start int, passages int"
 
@@ -67,6 +68,17 @@ def stretches(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.nda
             content.view(np.int64))
 
 
+def _pieces(column: pa.Array, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
+    """Blocks of texts, and of each longer text pieces that share no start of a passage."""
+    for first, data, bounds in text_blocks(column, BLOCK_BYTES):
+        if len(data) <= BLOCK_BYTES:
+            yield first, data, bounds, 0
+        else:
+            for at in range(0, len(data) - length + 1, BLOCK_BYTES):
+                piece = data[at:at + BLOCK_BYTES + length - 1]
+                yield first, piece, np.array([0, len(piece)]), at
+
+
 def repeated_starts(texts: list[bytes], passages: list[int], copies: list[int],
                     length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(stretch, from, to): runs of starts in each stretch whose passages occur twice or
@@ -74,15 +86,15 @@ def repeated_starts(texts: list[bytes], passages: list[int], copies: list[int],
     data = np.frombuffer(b"".join(texts), dtype=np.uint8)
     first = np.cumsum([0, *map(len, texts)])[:-1]
     count = np.array(passages)
-    weight = np.zeros(len(data), dtype=np.int64)         # 0: no passage starts here
+    weight = np.zeros(len(data), dtype=np.int32)         # 0: no passage starts here
     own = np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count, count)
     starts = np.repeat(first, count) + own
-    weight[starts] = np.repeat(copies, count)
+    weight[starts] = np.repeat(np.minimum(copies, 2), count)
     order = suffix_array(data)
-    group = np.cumsum(permuted_common_prefixes(data, order)[order] < length)
-    total = np.bincount(group, weights=weight[order])
+    group = np.flatnonzero(permuted_common_prefixes(data, order)[order] < length)
+    total = np.add.reduceat(weight[order], group)
     repeated = np.zeros(len(data) + 1, dtype=bool)
-    repeated[order] = total[group] > 1
+    repeated[order] = np.repeat(total > 1, np.diff(group, append=len(data)))
     mark = repeated[starts]
     edge = np.ones(len(mark) + 1, dtype=bool)
     edge[1:-1] = (mark[1:] != mark[:-1]) | (own[1:] == 0)
@@ -112,7 +124,7 @@ def _stretch_texts(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame
                     names=[*names, "bytes"])
 
     texts = docs.select("text_key", "text").join(by_text, "text_key").dropDuplicates(["text_key"])
-    return texts.select("text", "stretches").mapInArrow(cut, schema)
+    return texts.select("text", "stretches").mapInArrow(giving_back(cut), schema)
 
 
 def _sorted_shards(texts: DataFrame, length: int) -> DataFrame:
@@ -142,7 +154,7 @@ def _sorted_shards(texts: DataFrame, length: int) -> DataFrame:
 
     dealt = texts.select("anchor", "content", "copies", "passages", "bytes") \
         .repartition("anchor").sortWithinPartitions("anchor")
-    return dealt.mapInArrow(search, "anchor long, content long, from int, to int")
+    return dealt.mapInArrow(giving_back(search), "anchor long, content long, from int, to int")
 
 
 def _counted_passages(texts: DataFrame, length: int) -> DataFrame:
@@ -158,14 +170,14 @@ def _counted_passages(texts: DataFrame, length: int) -> DataFrame:
                     names=["anchor", "content", "copies", "from", "passage"])
 
     rows = texts.select("anchor", "content", "copies", "bytes").mapInArrow(
-        hashes, "anchor long, content long, copies long, from int, passage long")
+        giving_back(hashes), "anchor long, content long, copies long, from int, passage long")
     often = rows.groupBy("passage").agg(F.sum("copies").alias("n")).where("n > 1").select("passage")
     return rows.join(often, "passage").select("anchor", "content", "from",
                                               (F.col("from") + 1).alias("to"))
 
 
 def repeated_spans(docs: DataFrame, length: int, folder: str,
-                   most_stretches: int = MOST_STRETCHES) -> DataFrame:
+                   most_bytes: int = MOST_BYTES) -> DataFrame:
     """(text_key, spans) of texts with repeated passages. ``docs`` has text_key and text."""
     spark = docs.sparkSession
 
@@ -175,15 +187,16 @@ def repeated_spans(docs: DataFrame, length: int, folder: str,
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, bounds in text_blocks(batch.column("text"), BLOCK_BYTES):
+            for first, data, bounds, at in _pieces(batch.column("text"), length):
                 text, start, passages, anchor, content = stretches(data, bounds, length)
+                start += at
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("text_key").take(pa.array(text + first)), pa.array(anchor),
                      pa.array(content), pa.array(start.astype(np.int32)),
                      pa.array(passages.astype(np.int32))],
                     names=["text_key", "anchor", "content", "start", "passages"])
 
-    found = stored(docs.select("text_key", "text").mapInArrow(split, STRETCHES_SCHEMA), "stretches")
+    found = stored(docs.select("text_key", "text").mapInArrow(giving_back(split), STRETCHES_SCHEMA), "stretches")
     anchors = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("low"),
                                           F.max("content").alias("high")).where("n > 1")
     # Spark splits a very common anchor among tasks only if no aggregate stands below the join.
@@ -193,7 +206,8 @@ def repeated_spans(docs: DataFrame, length: int, folder: str,
     one = F.min(F.struct("text_key", "start", "passages")).alias("one")
     different = found.where("mixed").groupBy("anchor", "content").agg(F.count("*").alias("copies"), one)
     different = stored(different.select("anchor", "content", "copies", "one.*"), "different")
-    crowded = different.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > most_stretches) \
+    crowded = different.groupBy("anchor").agg(F.sum(F.col("passages") - 1 + length).alias("n")) \
+        .where(F.col("n") > most_bytes) \
         .select("anchor", F.lit(True).alias("crowded"))
     wanted = different.join(crowded, "anchor", "left").withColumn(
         "crowded", F.coalesce("crowded", F.lit(False)))
@@ -211,7 +225,7 @@ def repeated_spans(docs: DataFrame, length: int, folder: str,
 
 
 def cut_repeated_text(docs: DataFrame, length: int = 200, text: str = "text",
-                      most_stretches: int = MOST_STRETCHES) -> DataFrame:
+                      most_bytes: int = MOST_BYTES) -> DataFrame:
     """Add ``spans`` and ``kept`` to every document.
 
     ``spans`` are the maximal byte ranges of the text in UTF-8 that are covered by passages
@@ -219,7 +233,8 @@ def cut_repeated_text(docs: DataFrame, length: int = 200, text: str = "text",
     the bytes outside them, joined; they can begin or end inside a character.
 
     Null texts count as empty and, like all texts shorter than ``length``, are kept whole.
-    Repeated rows repeat each other. Other columns pass through; existing columns named
+    Repeated rows repeat each other. A text takes about three times its size in memory, however
+    long it is. Other columns pass through; existing columns named
     spans or kept are replaced.
     """
     document_batches(docs.sparkSession)
@@ -227,7 +242,7 @@ def cut_repeated_text(docs: DataFrame, length: int = 200, text: str = "text",
     key = F.xxhash64(F.col(text))
     column = F.coalesce(F.col(text), F.lit("")).cast("binary")
     spans = repeated_spans(docs.select(key.alias("text_key"), column.alias("text")), length, folder,
-                           most_stretches)
+                           most_bytes)
     rows = docs.drop("spans", "kept").select(F.struct("*").alias("document"), key.alias("text_key"),
                                              column.alias("text"))
     joined = rows.join(spans, "text_key", "left").select("document", "text", "spans")
@@ -252,4 +267,4 @@ def cut_repeated_text(docs: DataFrame, length: int = 200, text: str = "text",
                 [batch.column("document"), pa.array(merged, kind), pa.array(kept, pa.binary())],
                 names=["document", "spans", "kept"])
 
-    return joined.mapInArrow(cut, schema).select("document.*", "spans", "kept")
+    return joined.mapInArrow(giving_back(cut), schema).select("document.*", "spans", "kept")

@@ -31,8 +31,7 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """One document for each text, up to white space: the one with the smallest id."""
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     index = exact_dedup.DigestIndex(spark, new_run_folder(spark, "digest-index"), buckets)
-    marked = exact_dedup.mark_duplicates(docs, index, "corpus", carry=True)
-    return marked.where("kept").select("document.*")
+    return exact_dedup.drop_duplicates(docs, index, "corpus")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

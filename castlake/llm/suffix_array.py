@@ -19,9 +19,7 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     # A suffix rises if the next letter that differs from its first is larger.
     change = np.flatnonzero(text[:-1] != text[1:])
     rising = np.ones(n, dtype=bool)
-    if len(change):
-        following = change[np.searchsorted(change, np.arange(n - 1)).clip(max=len(change) - 1)]
-        rising[:-1] = text[following] < text[following + 1]
+    rising[:-1] = np.repeat(text[change] < text[change + 1], np.diff(change, prepend=-1))
     leftmost = np.flatnonzero(rising[1:] & ~rising[:-1]) + 1
     leftmost = leftmost[_suffix_order(_substring_names(text, leftmost))]
 

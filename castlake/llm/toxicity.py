@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castlake.llm.batches import document_batches
+from castlake.llm.batches import document_batches, giving_back
 from castlake.llm.text_bytes import BASE, BASE_INVERSE, mix, powers
 
 WORD = re.compile(r"[^\W_]+(?:[*@$!'_-]+[^\W_]+)*")
@@ -99,7 +99,7 @@ class ToxicityModel:
                 new = list({w for row in words for w in row})
             if new:
                 known.update(zip(new, self.word_scores(new).tolist(), strict=True))
-            out = np.full(len(texts), self.bias)
+            out = np.full(len(texts), -np.inf)
             rows = [i for i, row in enumerate(words) if row]
             if rows:
                 flat = np.array([known[w] for i in rows for w in words[i]])
@@ -146,26 +146,27 @@ def train(texts: list[str], toxic: list[int], epochs: int = 40, seed: int = 0) -
     random = np.random.RandomState(seed)
     table = random.normal(0, 0.01, (len(used), DIMENSIONS))
     u = random.normal(0, 1, DIMENSIONS)
-    bias = np.zeros(1)
+    # Not trained: words that the labelled texts lack then say nothing about a text.
+    bias = float(np.log(target.mean() / (1 - target.mean())))
     weight = 1 / len(target)
-    state = [[np.zeros_like(p), np.zeros_like(p)] for p in (table, u, bias)]
+    state = [[np.zeros_like(p), np.zeros_like(p)] for p in (table, u)]
     for step in range(1, epochs + 1):
         passages = means(means((table @ u)[grams], word_starts)[flat], starts)
         logit = pooled(passages, first)
-        error = (1 / (1 + np.exp(-(logit + bias[0]))) - target) * weight
+        error = (1 / (1 + np.exp(-(logit + bias))) - target) * weight
         # Back through the soft maximum, the two averages and the product with u.
         share = np.exp(SHARPNESS * (passages - np.repeat(logit, passage_counts)))
         back = np.repeat(error, passage_counts) * share / passage_sizes
         back = np.bincount(flat, np.repeat(back, passage_sizes), len(number)) / gram_counts
         back = np.bincount(grams, np.repeat(back, gram_counts), len(used))
-        gradients = (back[:, None] * u + DECAY * table, table.T @ back, np.array([error.sum()]))
-        for value, gradient, (mean, square) in zip((table, u, bias), gradients, state, strict=True):
+        gradients = (back[:, None] * u + DECAY * table, table.T @ back)
+        for value, gradient, (mean, square) in zip((table, u), gradients, state, strict=True):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient ** 2 - square)
             value -= 0.05 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
     ngrams = np.zeros(BUCKETS)
     ngrams[used] = table @ u
-    return ToxicityModel(ngrams, float(bias[0]))
+    return ToxicityModel(ngrams, bias)
 
 
 def fit(docs: DataFrame, labels: DataFrame, most_rows: int = 4000, text: str = "text",
@@ -197,7 +198,7 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text",
           column: str = "score") -> DataFrame:
     """Add ``column``: the probability that the whole ``text`` is toxic.
 
-    Null and empty texts, and those without words, get the probability of the bias. Other
+    Null and empty texts, and those without words, have nothing toxic and get 0. Other
     columns pass through; one already named ``column`` is replaced. Nothing is shuffled.
     """
     document_batches(docs.sparkSession)
@@ -213,4 +214,4 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text",
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values, pa.float64())],
                                              names=[*batch.schema.names, column])
 
-    return docs.mapInArrow(add, docs.withColumn(column, F.lit(None).cast("double")).schema)
+    return docs.mapInArrow(giving_back(add), docs.withColumn(column, F.lit(None).cast("double")).schema)

@@ -55,12 +55,13 @@ def _index(spark):
 
 def test_exact_duplicates_keep_the_smallest_id_once(spark):
     rows = [(5, "a  b"), (3, "a\tb"), (3, "a b"), (9, None), (8, ""), (None, "a b"), (None, "x"), (7, " ")]
-    marked = exact_dedup.mark_duplicates(_docs(spark, rows), _index(spark), "one", carry=True).collect()
+    marked = exact_dedup.mark_duplicates(_docs(spark, rows), _index(spark), "one").collect()
     assert Counter((r.doc_id, r.keep_id, r.group_size) for r in marked) == Counter(
         [(5, 3, 4), (3, 3, 4), (3, 3, 4), (None, 3, 4), (9, 8, 2), (8, 8, 2), (None, None, 1), (7, 7, 1)])
     kept = [r for r in marked if r.kept]
     assert sorted((r.doc_id or 0) for r in kept) == [0, 3, 7, 8]
-    assert all(r.document.kept == "k" for r in marked)
+    whole = exact_dedup.drop_duplicates(_docs(spark, rows), _index(spark), "one").collect()
+    assert sorted((r.doc_id or 0) for r in whole) == [0, 3, 7, 8] and all(r.kept == "k" for r in whole)
 
 
 def test_digest_index_remembers_earlier_batches_and_survives_a_repeat(spark):
@@ -122,14 +123,14 @@ def _cut(texts, length):
     return out
 
 
-@pytest.mark.parametrize("most_stretches", [20_000, 1])
-def test_repeated_passages_match_brute_force(spark, most_stretches):
+@pytest.mark.parametrize("most_bytes", [1 << 20, 1])
+def test_repeated_passages_match_brute_force(spark, most_bytes):
     base, draw = _sentences(1, 80), random.Random(8)
     texts = [base[0], base[0], base[1] + base[2], "é" * 7 + base[2][5:300] + base[3], base[4][:60] + base[5],
              base[6] + base[5][3:] + "ü", "a" * 400, "ab" * 150, None, "", "short", base[7] * 2]
     texts += [_sentences(i, 30)[0] + base[8][:130] + str(draw.random()) for i in range(30, 40)]
     docs = _docs(spark, list(enumerate(texts)))
-    rows = repeated_text.cut_repeated_text(docs, 100, most_stretches=most_stretches).collect()
+    rows = repeated_text.cut_repeated_text(docs, 100, most_bytes=most_bytes).collect()
     want = _cut(texts, 100)
     assert {r.doc_id: bytes(r.kept) for r in rows} == dict(enumerate(want))
     assert all(r.digest == "d" for r in rows)
@@ -138,3 +139,24 @@ def test_repeated_passages_match_brute_force(spark, most_stretches):
 
 def test_repeated_passages_of_an_empty_table(spark):
     assert repeated_text.cut_repeated_text(_docs(spark, [])).count() == 0
+
+
+def test_long_texts_are_cut_into_pieces_without_losing_passages(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "BLOCK_BYTES", 150)
+    draw = random.Random(8)
+    shared = "".join(draw.choice("abc") for _ in range(260))
+    texts = ["".join(draw.choice("abcdefgh") for _ in range(n)) for n in (149, 150, 700, 1301)]
+    texts = [texts[0] + shared, texts[2][:333] + shared + texts[2][333:], shared[5:120], texts[3], texts[1]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = repeated_text.cut_repeated_text(docs, 100).collect()
+    assert {r.doc_id: [tuple(s) for s in r.spans] for r in rows} == {
+        0: [(149, 409)], 1: [(333, 593)], 2: [(0, 115)], 3: [], 4: []}
+
+
+def test_documents_of_long_regular_words_are_not_linked(spark):
+    word = "a"
+    while len(word) < 1024:                       # each half the opposite of the other
+        word += word.translate(str.maketrans("ab", "ba"))
+    rows = [(1, word), (2, word.translate(str.maketrans("ab", "ba"))), (3, word)]
+    groups = jaccard_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in groups} == {1: 1, 2: 2, 3: 1}

@@ -126,7 +126,8 @@ def test_stages_keep_columns_and_do_their_part(spark, folder):
         assert out.columns == docs.columns and out.dtypes == docs.dtypes, name
         texts[name] = [r.text for r in out.collect()]
     clean, exact, near, cut = texts.values()
-    assert not any("vile" in (t or "") for t in clean) and len(clean) == len(TEXTS) - 30 + 2
+    assert not any("vile" in (t or "") for t in clean) and sum("calm" in (t or "") for t in clean) == 91
+    assert clean.count(None) == 2 and "naïve 北京 🙂 text" in clean
     assert Counter(exact)[LONG] == 1 and sum(t in ("a  b", "a b", "a\tb") for t in exact) == 1
     assert sum((t or "").lower().startswith(LONG[:99]) for t in near) == 1
     assert len(cut) == len(TEXTS) + 2 and LONG not in cut and "naïve 北京 🙂 text" in cut

@@ -662,3 +662,95 @@ SELECT d.date,
         SELECT 1 FROM engagement e WHERE e.date = s.date AND e.uuid = s.uuid)), 0) AS BIGINT)
     AS pay_only_money
 FROM days d"""
+
+# ------------------------------------------------------------- behaviour
+
+USER_ACTIVITY_CTE = f"""{FACTS_CTE},
+activity AS (
+  SELECT uuid, CAST(date AS TIMESTAMP) + to_minutes(hour * 60 + minute) AS t, kind, money FROM (
+    SELECT uuid, date, hour, minute, 'play' AS kind, 0 AS money FROM plays
+    UNION ALL SELECT uuid, date, hour, minute, 'comment', 0 FROM comments
+    UNION ALL SELECT from_uuid, date, hour, minute, 'gift', 0 FROM gifts
+    UNION ALL SELECT uuid, date, hour, minute, 'payment', money FROM payments)
+  WHERE uuid <> ''),
+marked AS (
+  SELECT *, coalesce(t - lag(t) OVER (PARTITION BY uuid ORDER BY t) > INTERVAL 30 MINUTE, true) AS opens
+  FROM activity),
+numbered AS (
+  SELECT *, sum(CAST(opens AS INT)) OVER (PARTITION BY uuid ORDER BY t ROWS UNBOUNDED PRECEDING) AS visit
+  FROM marked),
+sessions AS (
+  SELECT uuid, min(t) AS start_time, max(t) AS end_time, count(*) FILTER (kind = 'play') AS plays,
+         count(*) FILTER (kind = 'comment') AS comments, count(*) FILTER (kind = 'gift') AS gift_rows,
+         count(*) FILTER (kind = 'payment') AS payments, CAST(sum(money) AS BIGINT) AS money
+  FROM numbered GROUP BY uuid, visit)"""
+
+USER_SESSIONS_SQL = f"WITH {USER_ACTIVITY_CTE}\nSELECT * FROM sessions"
+
+PEAK_CONCURRENT_VISITS_SQL = f"""WITH {USER_ACTIVITY_CTE},
+open_minutes AS (
+  SELECT unnest(generate_series(start_time, end_time, INTERVAL 1 MINUTE)) AS t FROM sessions),
+levels AS (SELECT CAST(t AS DATE) AS date, t, count(*) AS open_visits FROM open_minutes GROUP BY t)
+SELECT date, open_visits, t AS peak_time FROM levels
+QUALIFY row_number() OVER (PARTITION BY date ORDER BY open_visits DESC, t) = 1"""
+
+LAST_TOUCH_REVENUE_SQL = f"""WITH {FACTS_CTE},
+touches AS (
+  SELECT uuid, t, min(channel) AS channel FROM (
+    SELECT uuid, CAST(date AS TIMESTAMP) + to_minutes(hour * 60 + minute) AS t, sourceId AS channel
+    FROM plays WHERE sourceId <> ''
+    UNION ALL SELECT uuid, CAST(date AS TIMESTAMP) + to_minutes(hour * 60 + minute), channelId
+    FROM comments WHERE channelId <> '-1')
+  WHERE uuid <> '' GROUP BY uuid, t),
+paid AS (SELECT *, CAST(date AS TIMESTAMP) + to_minutes(hour * 60 + minute) AS t FROM payments)
+SELECT p.date, touches.channel, count(*) AS payments,
+       count(DISTINCT p.uuid) FILTER (p.uuid <> '') AS payers, CAST(sum(p.money) AS BIGINT) AS money
+FROM paid p ASOF LEFT JOIN touches ON p.uuid = touches.uuid AND p.t >= touches.t
+GROUP BY ALL"""
+
+CAMPAIGN_OVERLAP_SQL = f"""WITH {FACTS_CTE},
+members AS (
+  SELECT activityId AS campaign, uuid FROM comments
+  UNION SELECT c.activityId, p.uuid FROM plays p JOIN live_channels c ON p.sourceId = c.channelId),
+valid AS (SELECT * FROM members WHERE uuid <> '' AND campaign <> '-1'),
+sizes AS (SELECT campaign, count(*) AS users FROM valid GROUP BY campaign)
+SELECT a.campaign AS campaign_a, b.campaign AS campaign_b, any_value(x.users) AS users_a,
+       any_value(y.users) AS users_b, count(*) AS shared
+FROM valid a JOIN valid b ON a.uuid = b.uuid AND a.campaign < b.campaign
+JOIN sizes x ON x.campaign = a.campaign JOIN sizes y ON y.campaign = b.campaign
+GROUP BY a.campaign, b.campaign"""
+
+USER_LIFETIME_SQL = f"""WITH {FACTS_CTE}, {LIVE_VIEW_CHECKS_CTE},
+activity AS (
+  SELECT uuid, date, 1 AS plays, 0 AS comments, 0 AS gift_rows, 0 AS gift_price, 0 AS payments, 0 AS money,
+         0 AS live_views FROM plays
+  UNION ALL SELECT uuid, date, 0, 1, 0, 0, 0, 0, 0 FROM comments
+  UNION ALL SELECT from_uuid, date, 0, 0, 1, total_price, 0, 0, 0 FROM gifts
+  UNION ALL SELECT uuid, date, 0, 0, 0, 0, 1, money, 0 FROM payments
+  UNION ALL SELECT uuid, date, 0, 0, 0, 0, 0, 0, 1 FROM live_views),
+totals AS (
+  SELECT uuid, min(date) AS first_date, max(date) AS last_date, count(DISTINCT date) AS active_days,
+         sum(plays) AS plays, sum(comments) AS comments, sum(gift_rows) AS gift_rows, sum(gift_price) AS gift_price,
+         sum(payments) AS payments, sum(money) AS money, sum(live_views) AS live_views
+  FROM activity WHERE uuid <> '' GROUP BY uuid),
+favourites AS (
+  SELECT uuid, vid AS top_vid FROM live_views WHERE vid <> '' GROUP BY uuid, vid
+  QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY count(*) DESC, vid) = 1),
+replies AS (SELECT DISTINCT uuid, CAST(profile_json AS JSON) AS j FROM user_profiles WHERE json_valid(profile_json))
+SELECT t.*, top_vid,
+       CASE WHEN j IS NULL THEN NULL WHEN list_contains(json_keys(j), 'province') THEN j->>'province' ELSE '' END AS province,
+       CASE WHEN j IS NULL THEN NULL WHEN list_contains(json_keys(j), 'city') THEN j->>'city' ELSE '' END AS city,
+       CASE WHEN j IS NULL THEN NULL WHEN list_contains(json_keys(j), 'isVip') THEN j->>'isVip' ELSE '' END AS "isVip"
+FROM totals t LEFT JOIN favourites USING (uuid) LEFT JOIN replies USING (uuid)"""
+
+LATE_DATA_RECOVERY_SQL = f"""
+SELECT c.*, o.uuid IS NULL AS is_new
+FROM (WITH play_log_lines AS (
+        SELECT line_no, value, 'logs/' || substr(value, 1, 4) || '/' || substr(value, 5, 2) || '/'
+               || substr(value, 7, 2) || '/a.log' AS log_path FROM main.play_log_lines),
+      gift_events AS (SELECT * REPLACE (CAST(ctime AS DATE) AS day) FROM main.gift_events),
+      {ENGAGEMENT_CTE}
+      SELECT * FROM engagement) c
+LEFT JOIN ({DAILY_ENGAGEMENT_SQL}) o ON c.date = o.date AND c.uuid = o.uuid
+WHERE o.uuid IS NULL OR (c.vv_num, c.barrage_num, c.gift_num, c.gift_price, c.money)
+      <> (o.vv_num, o.barrage_num, o.gift_num, o.gift_price, o.money)"""

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from castlake.plans import defaults as D
-from castlake.plans import dimensions, engagement, facts, pageflow, reports, users
+from castlake.plans import (audience, communities, corrections, dimensions, engagement, facts,
+                            importance, pageflow, reports, returns, users, visits)
 from castlake.session import new_run_folder
+from castlake.sinks.files import path_exists
 from castlake.sources.tables import RawTables
 
 
@@ -358,3 +360,66 @@ def new_user_retention(spark: SparkSession, root: str) -> DataFrame:
 def payer_conversion(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
     return reports.payer_conversion(wh.engagement(), wh.payments())
+
+
+# ------------------------------------------------------------ behaviour
+
+def user_sessions(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return visits.user_sessions(wh.plays(), wh.comments(), wh.gifts(), wh.payments())
+
+
+def peak_concurrent_visits(spark: SparkSession, root: str) -> DataFrame:
+    wh, folder = Warehouse(spark, root), new_run_folder(spark, "visits")
+    found = visits.visits(visits.user_minutes(wh.plays(), wh.comments(), wh.gifts(), wh.payments()))
+    found.write.parquet(folder)                                  # read several times
+    return visits.peak_concurrent_visits(spark.read.schema(found.schema).parquet(folder))
+
+
+def last_touch_revenue(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return visits.last_touch_revenue(wh.plays(), wh.comments(), wh.payments())
+
+
+def user_lifetime(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return audience.user_lifetime(wh.plays(), wh.comments(), wh.gifts(), wh.payments(), wh.live_views(),
+                                  wh.raw.user_profiles)
+
+
+def rolling_audience(spark: SparkSession, root: str) -> DataFrame:
+    """Store the viewers of each day as a sketch, then merge the sketches of every window."""
+    folder = new_run_folder(spark, "daily-viewers")
+    audience.store_daily_viewers(Warehouse(spark, root).live_views(), folder)
+    return audience.rolling_audience(spark, folder)
+
+
+def linked_accounts(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return communities.linked_accounts(wh.plays(), wh.live_views())
+
+
+def campaign_overlap(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return communities.campaign_overlap(wh.plays(), wh.comments(), wh.raw.live_channels)
+
+
+def page_importance(spark: SparkSession, root: str) -> DataFrame:
+    return importance.page_importance(RawTables(spark, root).page_edges)
+
+
+def return_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Learn from the first days of the scored week who came back later in it, then score all."""
+    start, split, end = D.RETURN_WEEK
+    folder = new_run_folder(spark, "returns")
+    week = _in_range(Warehouse(spark, root).engagement(), start, end)
+    week.write.parquet(f"{folder}/engagement")
+    week = spark.read.schema(week.schema).parquet(f"{folder}/engagement")
+    returns.fit_returns(week, start, split, end, f"{folder}/model")
+    stored = f"{folder}/model" if path_exists(spark, f"{folder}/model") else None
+    return returns.return_scores(week, start, end, stored)
+
+
+def late_data_recovery(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return corrections.engagement_corrections(wh.checks.plays(), wh.comments(), wh.raw.gift_events, wh.payments())

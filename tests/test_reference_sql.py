@@ -57,6 +57,12 @@ EXACT = {
     "neighbour_video_plays": R.NEIGHBOUR_VIDEO_PLAYS_SQL,
     "new_user_retention": R.NEW_USER_RETENTION_SQL,
     "payer_conversion": R.PAYER_CONVERSION_SQL,
+    "user_sessions": R.USER_SESSIONS_SQL,
+    "peak_concurrent_visits": R.PEAK_CONCURRENT_VISITS_SQL,
+    "last_touch_revenue": R.LAST_TOUCH_REVENUE_SQL,
+    "late_data_recovery": R.LATE_DATA_RECOVERY_SQL,
+    "user_lifetime": R.USER_LIFETIME_SQL,
+    "campaign_overlap": R.CAMPAIGN_OVERLAP_SQL,
 }
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from castlake.llm.batches import document_batches
 
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
-                 r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)", re.S)
+                 r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*\"[^\"]*(?:\"|\Z)|=\s*'[^']*(?:'|\Z)|=)*+)(?:>|\Z)", re.S)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Elements that end a line of text. All others belong to the block around them.
@@ -34,7 +34,7 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
     pre section summary table tbody td tfoot th thead tr ul""".split())
 # Elements whose content is never text of the page.
 HIDDEN = frozenset("""button datalist head iframe noscript object script select style svg template
-    textarea title video audio canvas math""".split())
+    textarea title video audio canvas""".split())
 # Those that hold no elements: without an end tag they reach to the end of the page.
 RAW_TEXT = frozenset("iframe script style textarea title".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from castlake.functions import codes
 from castlake.functions.columns import too_long
 from castlake.plans import facts
-from castlake.plans.engagement import ENGAGEMENT_COLUMNS, MEASURES, daily_engagement
+from castlake.plans.engagement import ENGAGEMENT_COLUMNS, MEASURES
 
 
 def recovered_plays(checks: DataFrame) -> DataFrame:
@@ -28,25 +28,3 @@ def changed_rows(corrected: DataFrame, stored: DataFrame) -> DataFrame:
     return corrected.join(old, ["date", "uuid"], "left") \
         .where(F.col("old").isNull() | (F.col("old") != F.struct(*MEASURES))) \
         .select(*ENGAGEMENT_COLUMNS, F.col("old").isNull().alias("is_new"))
-
-
-def engagement_corrections(play_checks: DataFrame, comments: DataFrame, events: DataFrame,
-                           payments: DataFrame) -> DataFrame:
-    """Engagement rows that change once late plays and gifts count on their own day.
-
-    Only users and days with late rows are computed, before and after.
-    """
-    late = recovered_plays(play_checks)
-    moved = events.where(F.to_date("ctime") != F.col("day")).select(
-        F.to_date("ctime").alias("date"), F.coalesce("from_uid", F.lit("")).alias("uuid"))
-    keys = late.where("uuid <> ''").select("date", "uuid").union(moved).distinct()
-
-    def touched(df: DataFrame, uuid: str = "uuid") -> DataFrame:
-        return df.join(keys.withColumnRenamed("uuid", uuid), ["date", uuid], "left_semi")
-
-    plays = facts.loaded(play_checks, facts.PLAY_COLUMNS)
-    comments, payments = touched(comments), touched(payments)
-    before = daily_engagement(touched(plays), comments, touched(facts.gift_facts(events), "from_uuid"), payments)
-    after = daily_engagement(touched(plays.union(late)), comments,
-                             touched(facts.gift_facts(on_own_day(events)), "from_uuid"), payments)
-    return changed_rows(after, before)

@@ -13,7 +13,7 @@ for the hot channel).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castlake.functions import codes
@@ -31,14 +31,29 @@ PAYMENT_COLUMNS = ["date", "bid", "hour", "minute", "product_id", "title", "uuid
 LIVE_VIEW_COLUMNS = ["date", "hour", "bid", "uuid", "vid", "liveid", "did", "type"]
 
 # Shape of a log payload element; values of any JSON type arrive as text.
-# ``done`` stands after the payload, so it is missing if the payload does not end where it should.
-PLAY_PAYLOAD_SCHEMA = ("one map<string,string>, many array<map<string,string>>, done int")
+PAYLOAD_OBJECT = "map<string,string>"
 # Payload text may use single quotes; NaN and Infinity are not numbers here.
 PAYLOAD_OPTIONS = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false"}
 LOG_FIELDS = 8
 _SKIP = "no_play"
 
 
+def payload_items(payload: Column) -> Column:
+    """The elements of a payload that is one JSON object or a list of them, else NULL.
+
+    The parser ignores text after a value. So the payload is put into a list, followed by an
+    element that names its length: only if nothing else is in that list was it one value.
+    """
+    size = F.length(payload).cast("string")
+    one = F.from_json(F.concat(F.lit("["), payload, F.lit(',{"end":"'), size, F.lit('"}]')),
+                      f"array<{PAYLOAD_OBJECT}>", PAYLOAD_OPTIONS)
+    many = F.from_json(F.concat(F.lit("["), payload, F.lit(',[{"end":"'), size, F.lit('"}]]')),
+                       f"array<array<{PAYLOAD_OBJECT}>>", PAYLOAD_OPTIONS)
+    return F.when(F.ltrim(payload).startswith("{"),
+                  F.when((F.size(one) == 2) & (F.get(one, 1)["end"] == size), F.slice(one, 1, 1))) \
+        .otherwise(F.when((F.size(many) == 2) & (F.get(F.get(many, 1), 0)["end"] == size), F.get(many, 0)))
+
+
 def loaded(checks: DataFrame, columns: list[str]) -> DataFrame:
     """Rows of a checked fact that pass every rule."""
     return checks.where(F.col("reason").isNull()).select(*columns)
@@ -54,6 +69,11 @@ def _with_length_reason(df: DataFrame, limits: dict[str, int]) -> DataFrame:
         "reason", F.coalesce(F.col("reason"), F.when(too_long(limits), F.lit("length"))))
 
 
+def _with_source_row(df: DataFrame) -> DataFrame:
+    """Turn the struct ``source`` of rejected rows into the JSON text ``row``."""
+    return df.withColumn("row", F.when(F.col("reason").isNotNull(), F.to_json("source"))).drop("source")
+
+
 # ---------------------------------------------------------------- plays
 
 def play_checks(lines: DataFrame, platform_codes: dict[str, str] = codes.APP_PLATFORM_CODES,
@@ -71,8 +91,6 @@ def play_checks(lines: DataFrame, platform_codes: dict[str, str] = codes.APP_PLA
     fields = F.split(F.col("value"), "\t", -1)
     time_ok, day, hour, minute = compact_time_parts(F.get(fields, 0))
     payload = F.get(fields, 7)
-    name = F.when(F.ltrim(payload).startswith("{"), F.lit("one")).otherwise(F.lit("many"))
-    whole = F.concat(F.lit('{"'), name, F.lit('":'), payload, F.lit(',"done":1}'))
     # The line is split and its payload parsed once, inside a one-row lateral
     # view: filters written later cannot be pushed beneath a generator, so
     # they never re-run the parse.
@@ -80,10 +98,8 @@ def play_checks(lines: DataFrame, platform_codes: dict[str, str] = codes.APP_PLA
         F.coalesce(F.size(fields), F.lit(-1)).alias("n_fields"),
         time_ok.alias("time_ok"), day.alias("date"), hour.alias("hour"),
         minute.alias("minute"), F.get(fields, 1).alias("ip"),
-        F.from_json(whole, PLAY_PAYLOAD_SCHEMA, PAYLOAD_OPTIONS).alias("payload"),
+        payload_items(payload).alias("items"),
         folder_day("log_path").alias("audit_date")))))
-    parsed = parsed.withColumn("items", F.when(F.col("payload.done") == 1, F.coalesce(
-        F.when(F.col("payload.one").isNotNull(), F.array("payload.one")), "payload.many")))
     first = F.get(F.col("items"), 0)
     match_at = F.coalesce(F.array_position(F.transform("items", lambda x: x["act"]), act).cast("int"), F.lit(0))
     matched = F.get(F.col("items"), match_at - 1)
@@ -143,7 +159,7 @@ def comment_checks(comments: DataFrame, channels: DataFrame,
     base = comments.select(
         day.alias("date"), hour.alias("hour"), minute.alias("minute"),
         code_lookup("device", device_codes, "").alias("bid"),
-        "video_id", "uuid", "barrage_content", "ip")
+        "video_id", "uuid", "barrage_content", "ip", F.struct(*comments.columns).alias("source"))
     pairs = channels.select("activityId", "channelId").distinct()
     good = base.where(F.col("uuid").isNotNull() & F.col("barrage_content").isNotNull())
     tagged = good.join(pairs, good["video_id"] == pairs["channelId"], "left").select(
@@ -151,7 +167,7 @@ def comment_checks(comments: DataFrame, channels: DataFrame,
         F.coalesce(pairs["activityId"], F.lit("-1")).alias("activityId"),
         F.coalesce(good["video_id"], F.lit("-1")).alias("channelId"),
         "uuid", F.col("barrage_content").alias("barrage"),
-        F.coalesce(F.col("ip"), F.lit("-1")).alias("ip"),
+        F.coalesce(F.col("ip"), F.lit("-1")).alias("ip"), "source",
         F.lit(None).cast("string").alias("reason"))
     tagged = _with_length_reason(tagged, limits)
     bad = base.where(F.col("uuid").isNull() | F.col("barrage_content").isNull()).select(
@@ -159,10 +175,10 @@ def comment_checks(comments: DataFrame, channels: DataFrame,
         F.lit(None).cast("string").alias("activityId"),
         F.coalesce(F.col("video_id"), F.lit("-1")).alias("channelId"),
         "uuid", F.col("barrage_content").alias("barrage"),
-        F.coalesce(F.col("ip"), F.lit("-1")).alias("ip"),
+        F.coalesce(F.col("ip"), F.lit("-1")).alias("ip"), "source",
         F.when(F.col("uuid").isNull(), F.lit("null_user"))
          .otherwise(F.lit("null_text")).alias("reason"))
-    return tagged.unionByName(bad).withColumn("audit_date", F.col("date"))
+    return _with_source_row(tagged.unionByName(bad)).withColumn("audit_date", F.col("date"))
 
 
 def comment_facts(comments: DataFrame, channels: DataFrame) -> DataFrame:
@@ -193,7 +209,7 @@ def gift_event_parts(events: DataFrame) -> DataFrame:
     return events.select(
         F.to_date("ctime").alias("date"), F.hour("ctime").alias("hour"),
         F.minute("ctime").alias("minute"), "day", "invokerSource", "type", "from_uid",
-        "to_uid", "gid", "ip", "popularity_inc", "total_price",
+        "to_uid", "gid", "ip", "popularity_inc", "total_price", F.struct(*events.columns).alias("source"),
         F.coalesce(F.to_date("ctime") == F.col("day"), F.lit(False)).alias("on_time"))
 
 
@@ -210,8 +226,8 @@ def gift_checks_from_rollup(rolled: DataFrame,
     """Map rollup rows to gift fact columns, clamp the sums and flag over-long rows."""
     mapped = rolled.select("date", "hour", "minute", *_gift_columns(source_codes),
                            F.lit(None).cast("string").alias("reason"),
-                           F.col("date").alias("audit_date"))
-    return _with_length_reason(mapped, limits)
+                           F.col("date").alias("audit_date"), F.struct(*rolled.columns).alias("source"))
+    return _with_source_row(_with_length_reason(mapped, limits))
 
 
 def gift_checks(events: DataFrame, source_codes: dict[str, str] = codes.GIFT_SOURCE_CODES,
@@ -228,8 +244,8 @@ def gift_checks(events: DataFrame, source_codes: dict[str, str] = codes.GIFT_SOU
                                      limits)
     late = ev.where(~F.col("on_time")).select(
         "date", "hour", "minute", *_gift_columns(source_codes),
-        F.lit("late").alias("reason"), F.col("day").alias("audit_date"))
-    return rolled.unionByName(late)
+        F.lit("late").alias("reason"), F.col("day").alias("audit_date"), "source")
+    return rolled.unionByName(_with_source_row(late))
 
 
 def gift_facts(events: DataFrame) -> DataFrame:

@@ -20,6 +20,20 @@ FLOW_COLUMNS = ["focus", "direction", "date", "bid", "ref", "url", "uv", "pv", "
                 "vid_title", "url_2"]
 FLOW_SCHEMA = ("focus string, direction string, date date, bid string, ref string, url string, "
                "uv long, pv long, url_1 string, vid_title string, url_2 string")
+_STATS = "date date, bid string, url string, pv long, uv long, entrypagecount long, exitpagecount long, focus string"
+# Columns of the stored report tables. Declared, so that a table without rows can be read.
+REPORT_SCHEMAS = {
+    "focus_page_stats": _STATS.replace("url string, ", ""),
+    "inbound_flow": FLOW_SCHEMA,
+    "outbound_flow": FLOW_SCHEMA,
+    "flow_totals": "start_date date, end_date date, inbound_pv long, outbound_pv long, focus string",
+    "exit_rate": "date date, pv long, exitpagecount long, exitpage_rate double, focus string",
+    "flow_by_page_type": "direction string, url_1 string, pv long, focus string",
+    "flow_by_page_class": "direction string, url_2 string, pv long, focus string",
+    "neighbour_page_stats": _STATS,
+    "neighbour_video_plays": "date date, bid string, vid long, vid_title string, pid long, pid_title string, "
+                             "cid long, cid_title string, vv long, focus string",
+}
 INBOUND = "in"
 OUTBOUND = "out"
 
@@ -247,7 +261,7 @@ def write_page_flow_report(edges: DataFrame, stats: DataFrame, root: str,
     from castlake.sinks.files import write_reports
 
     flow = page_flow(edges, focus_pages, start, end, bids, n).persist()
-    focus_stats = focus_page_stats(stats, focus_pages, start, end, bids)
+    focus_stats = focus_page_stats(stats, focus_pages, start, end, bids).persist()
     tables = {
         "focus_page_stats": focus_stats,
         "inbound_flow": order_flow(flow.where(F.col("direction") == INBOUND)),
@@ -258,12 +272,17 @@ def write_page_flow_report(edges: DataFrame, stats: DataFrame, root: str,
         "flow_by_page_class": flow_by_page_class(flow),
         "neighbour_page_stats": neighbour_page_stats(flow, stats, start, end, bids),
     }
-    label = f"{dt.date.fromisoformat(str(start)):%Y%m%d}_{dt.date.fromisoformat(str(end)):%Y%m%d}"
-    paths = write_reports(tables, root, label, fmt=fmt)
+    paths = write_reports(tables, root, report_label(start, end), focus_pages, fmt=fmt)
     flow.unpersist()
+    focus_stats.unpersist()
     return paths
 
 
+def report_label(start, end) -> str:
+    """Folder name of a report on the days ``start..end``."""
+    return f"{dt.date.fromisoformat(str(start)):%Y%m%d}_{dt.date.fromisoformat(str(end)):%Y%m%d}"
+
+
 def read_page_flow(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """Both flows of a report that ``write_page_flow_report`` stored as Parquet."""
     inbound, outbound = (spark.read.schema(FLOW_SCHEMA).parquet(paths[name]).select(*FLOW_COLUMNS)

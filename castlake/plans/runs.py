@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from castlake.plans import defaults as D
-from castlake.plans import (audience, communities, corrections, dimensions, engagement, facts,
+from castlake.plans import (audience, communities, dimensions, engagement, facts,
                             importance, pageflow, reports, returns, users, visits)
 from castlake.session import new_run_folder
 from castlake.sinks.files import path_exists
@@ -418,8 +418,3 @@ def return_scores(spark: SparkSession, root: str) -> DataFrame:
     returns.fit_returns(week, start, split, end, f"{folder}/model")
     stored = f"{folder}/model" if path_exists(spark, f"{folder}/model") else None
     return returns.return_scores(week, start, end, stored)
-
-
-def late_data_recovery(spark: SparkSession, root: str) -> DataFrame:
-    wh = Warehouse(spark, root)
-    return corrections.engagement_corrections(wh.checks.plays(), wh.comments(), wh.raw.gift_events, wh.payments())

@@ -13,6 +13,8 @@ Layout under the warehouse root::
     audit/load/fact=.../date=...     candidates, loaded rows, loaded percentage
     engagement/date=...            per-user engagement
     campaign_engagement/date=...
+    corrections/<id>               engagement rows that a recovery of late data changed
+    page_flow/<days>/<table>       page-flow report, one folder per focus page
     new_users/date=...             first-seen users (one row per user)
     campaign_new_users/date=...
     new_user_profiles/date=...     and rejects/new_user_profiles/
@@ -23,6 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -30,10 +33,10 @@ from pyspark.sql import functions as F
 
 from castlake.functions.columns import epoch_day_bounds, folder_day
 from castlake.plans import defaults as D
-from castlake.plans import dimensions, engagement, facts, users
+from castlake.plans import corrections, dimensions, engagement, facts, pageflow, users
 from castlake.session import new_run_folder
 from castlake.sinks.files import (path_exists, read_latest_version, replace_days, write_days,
-                                  write_version)
+                                  write_reports, write_version)
 from castlake.sources.logs import scan_logs
 from castlake.sources.tables import RawTables, read_days
 
@@ -101,7 +104,7 @@ def _days(start: dt.date, end: dt.date) -> list[dt.date]:
     return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
 
 
-def source_checks(raw: RawTables, start: dt.date, end: dt.date, tz: str = "UTC",
+def source_checks(raw: RawTables, start: dt.date | None, end: dt.date | None, tz: str = "UTC",
                   lines: DataFrame | None = None) -> dict[str, DataFrame]:
     """Checked rows of the five fact loaders for the source days ``start..end``.
 
@@ -109,8 +112,12 @@ def source_checks(raw: RawTables, start: dt.date, end: dt.date, tz: str = "UTC",
     the Parquet scan can use: epoch ranges for comments and payments, the
     filing day for gifts, year/month/day for the hourly fact, and the
     folder day for log lines. ``lines`` are the log lines of these days, if
-    they don't come from the raw table.
+    they don't come from the raw table. Without days, all rows are checked, also those that
+    have no valid date.
     """
+    if start is None:
+        checks = facts.FactChecks(raw, tz).all()
+        return checks if lines is None else checks | {"plays": facts.play_checks(lines)}
     lo, _ = epoch_day_bounds(start, tz)
     _, hi = epoch_day_bounds(end, tz)
     in_epoch = (F.col("create_time") >= lo) & (F.col("create_time") < hi)
@@ -132,15 +139,15 @@ def source_checks(raw: RawTables, start: dt.date, end: dt.date, tz: str = "UTC",
 
 
 def reject_rows(checks: DataFrame) -> DataFrame:
-    """Rejected rows of one fact as ``(date, reason, row)``, the row as JSON text.
+    """Rejected rows of one fact as ``(date, reason, row)``, the whole source row as JSON text.
 
     ``date`` is the day the reject is filed under (the log folder day for
     log lines, the filing day for late gifts, the row's own day otherwise).
     """
     rows = facts.rejected(checks)
     payload = [c for c in rows.columns if c not in ("reason", "audit_date")]
-    return rows.select(F.col("audit_date").alias("date"), "reason",
-                       F.to_json(F.struct(*payload)).alias("row"))
+    row = F.col("row") if "row" in payload else F.to_json(F.struct(*payload))
+    return rows.select(F.col("audit_date").alias("date"), "reason", row.alias("row"))
 
 
 class WarehouseRun:
@@ -167,15 +174,17 @@ class WarehouseRun:
         return read_days(self.spark, self.path(name), start, end, schema=STORED_SCHEMAS.get(name))
 
     # -- facts ---------------------------------------------------------
-    def load_facts(self, start: dt.date, end: dt.date) -> None:
-        """Write facts, rejects and the load audit for the source days ``start..end``.
+    def load_facts(self, start: dt.date | None = None, end: dt.date | None = None) -> None:
+        """Write facts, rejects and the load audit for the source days ``start..end``, or all.
 
         Each fact's checked rows are computed once (persisted, one fact at a time) and feed
         three outputs: the fact table, the rejects (each row kept as JSON beside its day and
         reason) and the load audit. All days are replaced, also those that are now empty.
         """
         lines = scan_logs(self.spark, self.log_root, start, end) if self.log_root else None
-        for name, checks in source_checks(self.raw, start, end, self.config.tz, lines).items():
+        checked = source_checks(self.raw, start, end, self.config.tz, lines)
+        start = start or dt.date.min
+        for name, checks in checked.items():
             checks = checks.persist(StorageLevel.MEMORY_AND_DISK)
             rows = facts.loaded(checks, FACT_COLUMNS[name])
             if name in KEPT_WHEN_EMPTY:
@@ -183,16 +192,19 @@ class WarehouseRun:
             else:
                 replace_days(rows, self.path(f"facts/{name}"), start, end)
             replace_days(reject_rows(checks), self.path("rejects/facts"), start, end, f"fact={name}")
-            replace_days(facts.load_audit(name, checks).drop("fact"), self.path("audit/load"),
-                         start, end, f"fact={name}")
+            audit = facts.load_audit(name, checks).drop("fact")
+            if name in KEPT_WHEN_EMPTY:
+                write_days(audit, self.path(f"audit/load/fact={name}"))
+            else:
+                replace_days(audit, self.path("audit/load"), start, end, f"fact={name}")
             checks.unpersist()
 
     # -- engagement ----------------------------------------------------
     def _facts(self, start, end) -> dict[str, DataFrame]:
         return {name: self.read(f"facts/{name}", start, end) for name in FACT_COLUMNS}
 
-    def build_engagement(self, start: dt.date, end: dt.date) -> None:
-        """Rebuild overall and campaign engagement for ``start..end`` from stored facts."""
+    def build_engagement(self, start: dt.date | None = None, end: dt.date | None = None) -> None:
+        """Rebuild overall and campaign engagement for ``start..end``, or all, from stored facts."""
         f = self._facts(start, end)
         daily = engagement.daily_engagement(f["plays"], f["comments"], f["gifts"], f["payments"])
         write_days(daily, self.path("engagement"))
@@ -237,7 +249,86 @@ class WarehouseRun:
                          start)
             checks.unpersist()
 
+    # -- late data -----------------------------------------------------
+    def late_sources(self) -> tuple[DataFrame, DataFrame]:
+        """Log lines and gift events that loads have set aside as late, as they came."""
+        schema = "date date, reason string, row string"
+        late = [self.spark.read.schema(schema).parquet(self.path(f"rejects/facts/fact={fact}"))
+                .where(F.col("reason") == "late") for fact in ("plays", "gifts")]
+        lines = late[0].select(F.from_json("row", "log_path string, line_no long, line string").alias("r")) \
+            .select("r.log_path", "r.line_no", F.col("r.line").alias("value"))
+        return lines, late[1].select(F.from_json("row", self.raw.gift_events.schema).alias("r")).select("r.*")
+
+    def recover_late(self) -> DataFrame:
+        """Bring late plays and gifts back to their own day; return the engagement that changed.
+
+        The facts of those days are loaded again from their sources with the late rows among
+        them, so repeating a recovery changes nothing. Engagement and first-seen users follow.
+        The changed rows are kept under ``corrections``, one folder for each recovery.
+        """
+        lines, moved = self.late_sources()
+        late_plays = corrections.recovered_plays(facts.play_checks(lines)).persist()
+        own_day = F.to_date("ctime").alias("date")
+        days = [r["date"] for r in late_plays.select("date").union(moved.select(own_day)).distinct().collect()]
+        if days:
+            first, last = min(days), max(days)
+            scanned = scan_logs(self.spark, self.log_root, first, last) if self.log_root else None
+            on_time = facts.loaded(source_checks(self.raw, first, last, self.config.tz, scanned)["plays"],
+                                   facts.PLAY_COLUMNS)
+            events = self.raw.gift_events.where((F.col("ctime") >= F.lit(first).cast("timestamp_ntz"))
+                                                & (F.col("ctime") < F.lit(last + dt.timedelta(days=1)).cast("timestamp_ntz")))
+            wanted = F.col("date").isin(days)
+            write_days(on_time.union(late_plays).where(wanted), self.path("facts/plays"))
+            write_days(facts.gift_facts(corrections.on_own_day(events)).where(wanted), self.path("facts/gifts"))
+        else:
+            first = last = self.config.since
+        f = self._facts(first, last)
+        after = engagement.daily_engagement(f["plays"], f["comments"], f["gifts"], f["payments"])
+        changes = corrections.changed_rows(after, self.read("engagement", first, last))
+        folder = self.path(f"corrections/{uuid4().hex}")
+        changes.write.parquet(folder)                   # before the stored engagement follows
+        if days:
+            self.build_engagement(first, last)
+            self.build_new_users(max(first, self.config.since))
+        late_plays.unpersist()
+        return self.spark.read.schema(changes.schema).parquet(folder)
+
     # -- whole runs ----------------------------------------------------
+    def rebuild(self) -> DataFrame:
+        """Build every table for all days there are, and count the stored rows of each."""
+        self.load_facts()
+        self.build_engagement()
+        self.build_new_users(self.config.since)
+        refresh_name_dimensions(self.spark, self.raw_root, self.path("names"))
+        stored = {output: self.read(name) for output, name in
+                  (RUN_OUTPUTS | {"campaign_new_user_profiles": "campaign_new_user_profiles"}).items()}
+        for name in ("host_names", "host_stream_names", "room_names"):
+            stored[name] = read_latest_version(self.spark, self.path(f"names/{name}"))
+        stored |= self.build_page_flow()
+        counts = None
+        for output, df in stored.items():
+            if "date" in df.columns:
+                part = df.groupBy("date").agg(F.count("*").alias("rows"))
+            else:
+                part = df.agg(F.count("*").alias("rows")).withColumn("date", F.lit(None).cast("date"))
+            part = part.select(F.lit(output).alias("output"), "date", "rows")
+            counts = part if counts is None else counts.union(part)
+        return counts
+
+    def build_page_flow(self) -> dict[str, DataFrame]:
+        """Write the page-flow tables of the standard report and return them as stored."""
+        raw, pages = self.raw, D.FOCUS_PAGES
+        paths = pageflow.write_page_flow_report(raw.page_edges, raw.page_stats, self.path("page_flow"), pages,
+                                                D.REPORT_START, D.REPORT_END, D.REPORT_BIDS, D.TOP_NEIGHBOURS)
+        flow = pageflow.read_page_flow(self.spark, paths)
+        plays = pageflow.neighbour_video_plays(
+            flow, pageflow.video_catalog(raw.videos, raw.collections, raw.classes), raw.video_plays,
+            D.REPORT_START, D.REPORT_END, D.REPORT_PLATFORMS)
+        paths |= write_reports({"neighbour_video_plays": plays}, self.path("page_flow"),
+                               pageflow.report_label(D.REPORT_START, D.REPORT_END), pages)
+        schemas = pageflow.REPORT_SCHEMAS
+        return {name: self.spark.read.schema(schemas[name]).parquet(path) for name, path in paths.items()}
+
     def run(self, start: dt.date, end: dt.date | None = None) -> None:
         """Load ``start..end`` (one day by default) and rebuild everything that depends on it."""
         end = end or start
@@ -258,6 +349,15 @@ class WarehouseRun:
 
 # ------------------------------------------------------- standard runs
 
+def late_data_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Load the whole history, then bring late rows back; report the engagement that changed."""
+    wh = WarehouseRun(spark, root, new_run_folder(spark, "late-data"))
+    wh.load_facts()
+    wh.build_engagement()
+    wh.build_new_users(wh.config.since)
+    return wh.recover_late()
+
+
 def _bootstrapped(spark: SparkSession, raw_root: str, label: str, first_day: dt.date):
     """A fresh warehouse holding history from ``since`` up to the day before ``first_day``."""
     wh = WarehouseRun(spark, raw_root, new_run_folder(spark, label))

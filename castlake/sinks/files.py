@@ -11,6 +11,7 @@ import datetime as dt
 import re
 import time
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -103,13 +104,24 @@ def read_latest_version(spark: SparkSession, path: str, schema: str | None = Non
     return reader.parquet(max(folders) if folders else path)
 
 
-def write_reports(tables: dict[str, DataFrame], root: str, label: str,
+def _empty_pages(df: DataFrame, path: str, pages: list[str], column: str, fmt: str) -> None:
+    """Replace what is stored for any of ``pages`` with nothing, before new rows are written."""
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        fs, hadoop_path = _file_system(spark, path)
+        nothing = spark.createDataFrame([], df.drop(column).schema)
+        for folder in fs.listStatus(hadoop_path):
+            if unquote(folder.getPath().getName()) in {f"{column}={page}" for page in pages}:
+                nothing.write.mode("overwrite").format(fmt).save(folder.getPath().toString())
+
+
+def write_reports(tables: dict[str, DataFrame], root: str, label: str, pages: list[str],
                   partition_col: str = "focus", fmt: str = "parquet") -> dict[str, str]:
     """Write named report tables under ``root/label/<name>``, one folder per focus page.
 
     Tables with a ``focus`` column are partitioned by it so every focus
-    page's output is kept separately; a re-run replaces only the pages it
-    has rows for.
+    page's output is kept separately. A re-run replaces the ``pages`` it was asked for, also
+    those that have no rows any more, and leaves all others alone.
     """
     paths = {}
     for name, df in tables.items():
@@ -119,6 +131,7 @@ def write_reports(tables: dict[str, DataFrame], root: str, label: str,
             writer = writer.option("header", "true")
         if partition_col in df.columns:
             writer = writer.partitionBy(partition_col)
+            _empty_pages(df, path, pages, partition_col, fmt)
         writer.save(path)
         paths[name] = path
     return paths

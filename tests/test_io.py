@@ -42,7 +42,7 @@ def test_dimension_versions(spark):
 def test_reports_are_kept_per_focus_page(spark):
     root = _scratch()
     df = spark.createDataFrame([("p1", 1), ("p2", 2)], "focus string, pv long")
-    paths = write_reports({"t": df}, root, "20240501_20240507")
+    paths = write_reports({"t": df}, root, "20240501_20240507", ["p1", "p2"])
     assert sorted(n for n in os.listdir(paths["t"]) if n.startswith("focus=")) == ["focus=p1", "focus=p2"]
 
 

@@ -21,6 +21,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import accumulate
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -37,11 +38,13 @@ from castlake.session import new_run_folder
 # Strings that stand for one token each, after the ranks of the vocabulary.
 SPECIAL_TOKENS = ["<|endoftext|>"]
 # A source with a smaller share of the text shares one queue with all others like it, so
-# there are at most this many queues and one more.
+# there are at most this many queues and one more. That queue is served lap by lap, and the
+# documents of each source are dealt to all laps in turn, so that no window lacks them.
 MOST_QUEUES = 1024
 SHARED_QUEUE = -1
+LAPS = 64
 
-TOKENS_SCHEMA = ("doc_id long, queue int, part int, before long, doc_tokens long, ids binary")
+TOKENS_SCHEMA = ("doc_id long, queue int, lap int, part int, before long, doc_tokens long, ids binary")
 PIECES_SCHEMA = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, "
                  "offset long, ids binary")
 
@@ -54,45 +57,56 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
                              mergeable_ranks={token: i for i, token in enumerate(tokens)})
 
 
+def id_type(ranks: bytes, end_id: int) -> str:
+    """The smallest numpy type that holds every token id."""
+    return "<u2" if max(_encoding(ranks).n_vocab - 1, end_id) < 1 << 16 else "<u4"
+
+
 def large_sources(docs: DataFrame, text: str, source: str) -> dict[str | None, int]:
     """Queue numbers of the sources that hold at least 1/MOST_QUEUES of all text.
 
     There can't be more than MOST_QUEUES such sources, whatever the table holds.
     """
-    sizes = docs.groupBy(source).agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + 1)
-                                     .alias("size"))
-    share = F.col("size") * MOST_QUEUES >= F.sum("size").over(Window.partitionBy())
-    rows = sizes.select(source, share.alias("large")).filter("large").collect()
+    size = F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + 1).alias("size")
+    whole = docs.agg(size).first().size or 0
+    rows = docs.groupBy(source).agg(size).where(F.col("size") * MOST_QUEUES >= whole).select(source).collect()
     return {name: i for i, name in enumerate(sorted((r[0] for r in rows),
                                                     key=lambda x: (x is None, x or "")))}
 
 
 def write_tokens(docs: DataFrame, folder: str, queues: dict[str | None, int], end_id: int,
                  ranks: bytes) -> DataFrame:
-    """Write every document's ids, its queue, and its offset in the queue within the task."""
+    """Write every document's ids, its queue and lap, and its offset there within the task."""
     shared = docs.sparkSession.sparkContext.broadcast((ranks, queues))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(shared.value[0])
         queue_of, part = shared.value[1], TaskContext.get().partitionId()
-        served: dict[int, int] = defaultdict(int)
-        end = np.array([end_id], dtype="<u2").tobytes()
+        served: dict[tuple[int, int], int] = defaultdict(int)
+        dealt: dict[str | None, int] = {}
+        kind = id_type(shared.value[0], end_id)
+        end = np.array([end_id], dtype=kind).tobytes()
         for batch in batches:
             doc_ids, texts, sources = batch.columns
-            queues, befores, sizes, ids = [], [], [], []
+            places, befores, sizes, ids = [], [], [], []
             for text, source in zip(texts.to_pylist(), sources.to_pylist(), strict=True):
                 tokens = encoding.encode_to_numpy(text or "", allowed_special="all")
-                queue = queue_of.get(source, SHARED_QUEUE)
-                queues.append(queue)
-                befores.append(served[queue])
+                place = queue_of.get(source, SHARED_QUEUE), 0
+                if place[0] == SHARED_QUEUE:
+                    lap = dealt.get(source, crc32(f"{part} {source}".encode())) % LAPS
+                    dealt[source] = lap + 1
+                    place = SHARED_QUEUE, lap
+                places.append(place)
+                befores.append(served[place])
                 sizes.append(len(tokens) + 1)
-                served[queue] += len(tokens) + 1
-                ids.append(tokens.astype("<u2").tobytes() + end)
+                served[place] += len(tokens) + 1
+                ids.append(tokens.astype(kind).tobytes() + end)
             yield pa.RecordBatch.from_arrays(
-                [doc_ids, pa.array(queues, pa.int32()), pa.array([part] * len(ids), pa.int32()),
+                [doc_ids, *(pa.array([p[i] for p in places], pa.int32()) for i in (0, 1)),
+                 pa.array([part] * len(ids), pa.int32()),
                  pa.array(befores, pa.int64()), pa.array(sizes, pa.int64()),
                  pa.array(ids, pa.binary())],
-                names=["doc_id", "queue", "part", "before", "doc_tokens", "ids"])
+                names=["doc_id", "queue", "lap", "part", "before", "doc_tokens", "ids"])
 
     docs.mapInArrow(encode, TOKENS_SCHEMA).write.option("compression", "zstd").parquet(folder)
     return docs.sparkSession.read.schema(TOKENS_SCHEMA).parquet(folder)
@@ -197,13 +211,13 @@ def pack(docs: DataFrame, sequence: int = 1024, window_sequences: int = 64, end_
     folder = new_run_folder(spark, "packing")
     tokens = write_tokens(docs, os.path.join(folder, "tokens"), queues, end_id, ranks)
 
-    # One row for each queue and task: small enough to be broadcast by size.
-    sums = tokens.groupBy("queue", "part").agg(F.sum("doc_tokens").alias("tokens"))
-    earlier = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    sums.select("queue", "part", "tokens",
+    # One row for each queue, lap and task: small enough to be broadcast by size.
+    sums = tokens.groupBy("queue", "lap", "part").agg(F.sum("doc_tokens").alias("tokens"))
+    earlier = Window.partitionBy("queue").orderBy("lap", "part").rowsBetween(Window.unboundedPreceding, -1)
+    sums.select("queue", "lap", "part", "tokens",
                 F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("base")
-                ).coalesce(1).write.parquet(os.path.join(folder, "bases"))
-    bases = spark.read.schema("queue int, part int, tokens long, base long").parquet(
+                ).write.parquet(os.path.join(folder, "bases"))
+    bases = spark.read.schema("queue int, lap int, part int, tokens long, base long").parquet(
         os.path.join(folder, "bases"))
     totals = {r.queue: r.total for r in
               bases.groupBy("queue").agg(F.sum("tokens").alias("total")).collect()}
@@ -218,6 +232,7 @@ def pack(docs: DataFrame, sequence: int = 1024, window_sequences: int = 64, end_
         shares = [float(n) for n in amounts]
     window = sequence * window_sequences
     stretches = plan_stretches(amounts, shares, window)
+    kind = id_type(ranks, end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset"]
@@ -226,7 +241,7 @@ def pack(docs: DataFrame, sequence: int = 1024, window_sequences: int = 64, end_
             pieces = []
             for doc, queue, at, size, ids in zip(*(c.to_pylist() for c in batch.columns),
                                                  strict=True):
-                values = np.frombuffer(ids, dtype="<u2").astype("<u4").tobytes()
+                values = np.frombuffer(ids, dtype=kind).astype("<u4").tobytes()
                 for start, length, number, offset in cut_pieces(
                         stretches, place[queue], at, size, window, sequence):
                     rows.append((doc, start, length, size, number, offset))
@@ -236,6 +251,6 @@ def pack(docs: DataFrame, sequence: int = 1024, window_sequences: int = 64, end_
                 [*(pa.array(c, pa.int64()) for c in columns), pa.array(pieces, pa.binary())],
                 names=[*names, "ids"])
 
-    placed = tokens.join(bases.select("queue", "part", "base"), ["queue", "part"])
+    placed = tokens.join(bases.select("queue", "lap", "part", "base"), ["queue", "lap", "part"])
     return placed.select("doc_id", "queue", (F.col("base") + F.col("before")).alias("at"),
                          "doc_tokens", "ids").mapInArrow(cut, PIECES_SCHEMA)

@@ -82,3 +82,16 @@ def test_windows_keep_the_mixture_until_a_source_runs_dry():
         for window in range(first.windows):
             assert abs(first.served(queue, window + 1) - first.served(queue, window) - share) <= 1
     assert sum(s.bounds[-1] for s in stretches) == 16000
+
+
+def test_many_small_sources_are_spread_over_all_windows(spark, monkeypatch):
+    monkeypatch.setattr(packing, "MOST_QUEUES", 4)
+    # Sorted by source, so that table order would bring one source after the other.
+    rows = [(i, f"word {i} and some more", f"s{i // 320}") for i in range(3200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(2)
+    pieces = packing.pack(docs, sequence=64, window_sequences=4).select("doc_id", "sequence_id").collect()
+    last = max(p.sequence_id for p in pieces)
+    for tenth in range(10):
+        found = {p.doc_id // 320 for p in pieces if tenth * last <= 10 * p.sequence_id <= (tenth + 1) * last}
+        assert found == set(range(10))
+    assert {p.doc_id for p in pieces} == set(range(3200))

@@ -45,3 +45,6 @@ PROFILE_BATCH_SIZE = 50
 # Week whose users are scored by how likely they return, with the last day of the part that
 # the model learns from.
 RETURN_WEEK = (dt.date(2024, 5, 1), dt.date(2024, 5, 4), dt.date(2024, 5, 7))
+
+# Users whose ids begin so are forgotten by the standard request.
+FORGOTTEN_PREFIX = "f"

@@ -24,11 +24,12 @@ Layout under the warehouse root::
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castlake.functions.columns import epoch_day_bounds, folder_day
@@ -38,7 +39,7 @@ from castlake.session import new_run_folder
 from castlake.sinks.files import (path_exists, read_latest_version, replace_days, write_days,
                                   write_reports, write_version)
 from castlake.sources.logs import scan_logs
-from castlake.sources.tables import RawTables, read_days
+from castlake.sources.tables import RawTables, WithoutUsers, read_days
 
 FACT_COLUMNS = {
     "plays": facts.PLAY_COLUMNS,
@@ -154,14 +155,17 @@ class WarehouseRun:
     """Runs of the warehouse stored under ``root``, fed by the raw tables of ``raw_root``.
 
     With ``log_root``, plays are loaded from its dated log folders instead of the raw table of
-    log lines, and a run reads only the folders of its own days.
+    log lines, and a run reads only the folders of its own days. ``forgotten`` tells for a
+    column of user ids which of them no run may store; see ``forget``.
     """
 
     def __init__(self, spark: SparkSession, raw_root: str, root: str,
-                 config: RunConfig | None = None, log_root: str | None = None):
+                 config: RunConfig | None = None, log_root: str | None = None,
+                 forgotten: Callable[[Column], Column] | None = None):
         self.spark = spark
         self.raw_root = raw_root
-        self.raw = RawTables(spark, raw_root)
+        self.raw = WithoutUsers(spark, raw_root, forgotten) if forgotten else RawTables(spark, raw_root)
+        self.forgotten = forgotten
         self.root = root.rstrip("/")
         self.config = config or RunConfig()
         self.log_root = log_root
@@ -184,16 +188,19 @@ class WarehouseRun:
         lines = scan_logs(self.spark, self.log_root, start, end) if self.log_root else None
         checked = source_checks(self.raw, start, end, self.config.tz, lines)
         start = start or dt.date.min
+        if self.forgotten:                   # only a parsed line tells whose it is
+            theirs = F.coalesce(self.forgotten(F.col("uuid")), F.lit(False))
+            checked["plays"] = checked["plays"].where(~theirs)
         for name, checks in checked.items():
             checks = checks.persist(StorageLevel.MEMORY_AND_DISK)
             rows = facts.loaded(checks, FACT_COLUMNS[name])
-            if name in KEPT_WHEN_EMPTY:
+            if name in KEPT_WHEN_EMPTY and not self.forgotten:
                 write_days(rows, self.path(f"facts/{name}"))
             else:
                 replace_days(rows, self.path(f"facts/{name}"), start, end)
             replace_days(reject_rows(checks), self.path("rejects/facts"), start, end, f"fact={name}")
             audit = facts.load_audit(name, checks).drop("fact")
-            if name in KEPT_WHEN_EMPTY:
+            if name in KEPT_WHEN_EMPTY and not self.forgotten:
                 write_days(audit, self.path(f"audit/load/fact={name}"))
             else:
                 replace_days(audit, self.path("audit/load"), start, end, f"fact={name}")
@@ -207,12 +214,18 @@ class WarehouseRun:
         """Rebuild overall and campaign engagement for ``start..end``, or all, from stored facts."""
         f = self._facts(start, end)
         daily = engagement.daily_engagement(f["plays"], f["comments"], f["gifts"], f["payments"])
-        write_days(daily, self.path("engagement"))
+        self._write_engagement(daily, "engagement", start, end)
         cast = engagement.cast_uids(self.raw.live_users, list(self.config.cast_ids))
         campaign = engagement.campaign_engagement(
             f["plays"], f["comments"], f["gifts"], f["payments"], self.raw.live_channels, cast,
             self.config.activity_id)
-        write_days(campaign, self.path("campaign_engagement"))
+        self._write_engagement(campaign, "campaign_engagement", start, end)
+
+    def _write_engagement(self, rows: DataFrame, name: str, start: dt.date | None, end: dt.date | None) -> None:
+        if self.forgotten:
+            replace_days(rows, self.path(name), start or dt.date.min, end)
+        else:
+            write_days(rows, self.path(name))         # a day without any rows keeps its old ones
 
     # -- users ---------------------------------------------------------
     def build_new_users(self, start: dt.date) -> None:
@@ -300,11 +313,38 @@ class WarehouseRun:
         self.build_engagement()
         self.build_new_users(self.config.since)
         refresh_name_dimensions(self.spark, self.raw_root, self.path("names"))
+        names = ["host_names", "host_stream_names", "room_names"]
+        return self.stored_rows(names, self.build_page_flow())
+
+    def forget(self) -> DataFrame:
+        """Bring every stored table to what it would be without the forgotten users' rows.
+
+        All that was computed from their rows changes with it, rejected rows and audits too;
+        days that held only theirs are emptied. Returns the rows of each output and date
+        before and after. Doing it again changes nothing.
+        """
+        if self.forgotten is None:
+            raise ValueError("say which users to forget when opening the warehouse")
+        folder, names = self.path(f"forgotten/{uuid4().hex}"), ["host_names", "host_stream_names"]
+        self.stored_rows(names).write.parquet(f"{folder}/before")
+        self.load_facts()
+        self.build_engagement()
+        self.build_new_users(self.config.since)
+        refresh_name_dimensions(self.spark, self.raw_root, self.path("names"), self.raw, merge=False)
+        self.stored_rows(names).write.parquet(f"{folder}/after")
+        before, after = (self.spark.read.schema("output string, date date, rows long").parquet(f"{folder}/{x}")
+                         for x in ("before", "after"))
+        none = F.lit(0).cast("long")
+        return before.select("output", "date", F.col("rows").alias("b"), none.alias("a")) \
+            .union(after.select("output", "date", none, "rows")).groupBy("output", "date") \
+            .agg(F.sum("b").alias("rows_before"), F.sum("a").alias("rows_after"))
+
+    def stored_rows(self, names: list[str], more: dict[str, DataFrame] | None = None) -> DataFrame:
+        """Stored rows of every output by date, and in all of those that have none."""
         stored = {output: self.read(name) for output, name in
                   (RUN_OUTPUTS | {"campaign_new_user_profiles": "campaign_new_user_profiles"}).items()}
-        for name in ("host_names", "host_stream_names", "room_names"):
-            stored[name] = read_latest_version(self.spark, self.path(f"names/{name}"))
-        stored |= self.build_page_flow()
+        stored |= {name: read_latest_version(self.spark, self.path(f"names/{name}")) for name in names}
+        stored |= more or {}
         counts = None
         for output, df in stored.items():
             if "date" in df.columns:
@@ -349,6 +389,17 @@ class WarehouseRun:
 
 # ------------------------------------------------------- standard runs
 
+def forget_users(spark: SparkSession, root: str) -> DataFrame:
+    """Build the whole warehouse, then forget the users of the standard request."""
+    folder = new_run_folder(spark, "forget-users")
+    wh = WarehouseRun(spark, root, folder)
+    wh.load_facts()
+    wh.build_engagement()
+    wh.build_new_users(wh.config.since)
+    refresh_name_dimensions(spark, root, wh.path("names"))
+    return WarehouseRun(spark, root, folder, forgotten=lambda uuid: uuid.startswith(D.FORGOTTEN_PREFIX)).forget()
+
+
 def late_data_recovery(spark: SparkSession, root: str) -> DataFrame:
     """Load the whole history, then bring late rows back; report the engagement that changed."""
     wh = WarehouseRun(spark, root, new_run_folder(spark, "late-data"))
@@ -415,22 +466,27 @@ def live_view_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------- name dimensions
 
-def refresh_name_dimensions(spark: SparkSession, raw_root: str, root: str) -> dict[str, str]:
+def refresh_name_dimensions(spark: SparkSession, raw_root: str, root: str, raw: RawTables | None = None,
+                            merge: bool = True) -> dict[str, str]:
     """Merge the streamed ids' names into the stored name dimensions, as new versions.
 
     Type 1 (host names) is merged and then purged of ambiguous ids, so an id that gets a
     second name disappears; type 3 (room names) is merged without duplicating rows; type 2
-    (host stream names) is rebuilt, with the unmatched pairs written beside it.
+    (host stream names) is rebuilt, with the unmatched pairs written beside it. Without
+    ``merge`` all names come from the sources alone.
     """
-    raw = RawTables(spark, raw_root)
+    raw = raw or RawTables(spark, raw_root)
     hours, users_t, rooms = raw.live_view_hours, raw.live_users, raw.live_rooms
     base, schema = root.rstrip("/"), "id long, name string"
+    nothing = spark.createDataFrame([], schema)
+    old = {name: read_latest_version(spark, f"{base}/{name}", schema) if merge else nothing
+           for name in ("host_names", "room_names")}
     tables = {
         "host_names": dimensions.merge_host_names(
-            read_latest_version(spark, f"{base}/host_names", schema),
+            old["host_names"],
             dimensions.host_name_pairs(hours, users_t)),
         "room_names": dimensions.merge_room_names(
-            read_latest_version(spark, f"{base}/room_names", schema),
+            old["room_names"],
             dimensions.room_names(hours, rooms)),
         "host_stream_names": dimensions.host_stream_names(hours, users_t),
         "host_stream_name_misses": dimensions.host_stream_name_misses(hours, users_t),

@@ -8,9 +8,10 @@ filters.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Columns of each raw input, in storage order.
@@ -111,6 +112,34 @@ class RawTables:
         return self.read("video_plays")
 
 
+# Columns in which a raw row names a user. Log lines name theirs in the payload.
+USER_COLUMNS = {
+    "comment_audit": ["uuid"],
+    "gift_events": ["from_uid", "to_uid"],
+    "pay_orders": ["pay_account"],
+    "live_view_hours": ["uid", "liveid"],
+    "live_users": ["uid"],
+    "user_profiles": ["uuid"],
+}
+
+
+class WithoutUsers(RawTables):
+    """Raw inputs without the rows that name a forgotten user.
+
+    ``forgotten`` makes of a column of ids whether each is forgotten.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, forgotten: Callable[[Column], Column]):
+        super().__init__(spark, root)
+        self.forgotten = forgotten
+
+    def read(self, name: str) -> DataFrame:
+        df = super().read(name)
+        for column in USER_COLUMNS.get(name, []):
+            df = df.where(~F.coalesce(self.forgotten(F.col(column)), F.lit(False)))
+        return df
+
+
 def read_days(spark: SparkSession, path: str, start: dt.date | str | None = None,
               end: dt.date | str | None = None, date_col: str = "date",
               schema: str | None = None) -> DataFrame:

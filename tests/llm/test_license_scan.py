@@ -26,7 +26,7 @@ def labels(spark, *texts):
     return [[(f.first_word, f.last_word, f.label) for f in r.findings if f.kept] for r in found]
 
 
-def test_every_rule_finds_its_own_name():
+def test_rules_are_well_formed():
     for rule in license_rules.rules():
         assert 0 <= rule.lead <= 8 and "k" not in rule.anchor
         assert re.compile(rule.pattern) and rule.priority in license_rules.WEIGHTS

@@ -224,13 +224,23 @@ def repeated_spans(docs: DataFrame, length: int, folder: str,
         .distinct().groupBy("text_key").agg(F.collect_list("span").alias("spans"))
 
 
+def _within_characters(data: bytes, start: int, end: int) -> tuple[int, int]:
+    """The range without characters in UTF-8 that it covers in part."""
+    while start < end and data[start] & 0xC0 == 0x80:
+        start += 1
+    while start < end < len(data) and data[end] & 0xC0 == 0x80:
+        end -= 1
+    return start, end
+
+
 def cut_repeated_text(docs: DataFrame, length: int = 200, text: str = "text",
-                      most_bytes: int = MOST_BYTES) -> DataFrame:
+                      most_bytes: int = MOST_BYTES, whole_characters: bool = False) -> DataFrame:
     """Add ``spans`` and ``kept`` to every document.
 
     ``spans`` are the maximal byte ranges of the text in UTF-8 that are covered by passages
     of ``length`` bytes which also start anywhere else, in this or another row. ``kept`` are
-    the bytes outside them, joined; they can begin or end inside a character.
+    the bytes outside them, joined; they can begin or end inside a character, unless
+    ``whole_characters`` narrows the spans to characters they cover in full.
 
     Null texts count as empty and, like all texts shorter than ``length``, are kept whole.
     Repeated rows repeat each other. A text takes about three times its size in memory, however
@@ -243,28 +253,30 @@ def cut_repeated_text(docs: DataFrame, length: int = 200, text: str = "text",
     column = F.coalesce(F.col(text), F.lit("")).cast("binary")
     spans = repeated_spans(docs.select(key.alias("text_key"), column.alias("text")), length, folder,
                            most_bytes)
-    rows = docs.drop("spans", "kept").select(F.struct("*").alias("document"), key.alias("text_key"),
-                                             column.alias("text"))
-    joined = rows.join(spans, "text_key", "left").select("document", "text", "spans")
-    schema = joined.withColumn("kept", F.col("text")).drop("text").schema
+    rows = docs.drop("spans", "kept").select(F.struct("*").alias("document"), key.alias("text_key"))
+    joined = rows.join(spans, "text_key", "left").select("document", "spans")
+    schema = joined.withColumn("kept", F.lit(None).cast("binary")).schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         for batch in batches:
             merged, kept = [], []
-            for value, found in zip(batch.column("text"), batch.column("spans").to_pylist(), strict=True):
-                value = value.as_py()
-                runs: list[dict] = []
+            documents = batch.column("document")
+            for value, found in zip(documents.field(text), batch.column("spans").to_pylist(), strict=True):
+                data = value.as_buffer().to_pybytes() if value.is_valid else b""
+                runs: list[list[int]] = []
                 for span in sorted(found or [], key=lambda s: s["start"]):
-                    if runs and span["start"] <= runs[-1]["end"]:
-                        runs[-1]["end"] = max(runs[-1]["end"], span["end"])
+                    if runs and span["start"] <= runs[-1][1]:
+                        runs[-1][1] = max(runs[-1][1], span["end"])
                     else:
-                        runs.append(dict(span))
-                merged.append(runs)
-                edges = [0, *(x for run in runs for x in (run["start"], run["end"])), len(value)]
-                kept.append(b"".join(value[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
+                        runs.append([span["start"], span["end"]])
+                if whole_characters:
+                    runs = [_within_characters(data, *run) for run in runs]
+                merged.append([{"start": a, "end": b} for a, b in runs])
+                edges = [0, *(x for run in runs for x in run), len(data)]
+                kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("document"), pa.array(merged, kind), pa.array(kept, pa.binary())],
+                [documents, pa.array(merged, kind), pa.array(kept, pa.binary())],
                 names=["document", "spans", "kept"])
 
     return joined.mapInArrow(giving_back(cut), schema).select("document.*", "spans", "kept")

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import os
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,32 +51,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Characters that a passage covers in part stay whole. A document keeps its row even if
     nothing of its text is left, and a null text stays null.
     """
-    rows = repeated_text.cut_repeated_text(docs.select(F.struct("*").alias("document"), "text"))
-
-    def whole_characters(batches):
-        for batch in batches:
-            texts = []
-            for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(),
-                                   strict=True):
-                if spans:
-                    data, at, parts = text.encode(), 0, []
-                    for span in spans:
-                        start, end = span["start"], span["end"]
-                        while start < end and data[start] & 0xC0 == 0x80:
-                            start += 1
-                        while end > start and end < len(data) and data[end] & 0xC0 == 0x80:
-                            end -= 1
-                        parts.append(data[at:start])
-                        at = end
-                    text = b"".join([*parts, data[at:]]).decode()
-                texts.append(text)
-            yield pa.RecordBatch.from_arrays([batch.column("document"), pa.array(texts, pa.string())],
-                                             names=["document", "text"])
-
-    cut = rows.select("document", "text", "spans")
-    cut = cut.mapInArrow(whole_characters, cut.drop("spans").schema)
+    rows = docs.select(F.struct("*").dropFields("text").alias("document"), "text")
+    cut = repeated_text.cut_repeated_text(rows, whole_characters=True)
+    cut = cut.select("document", F.when(F.col("text").isNotNull(), F.col("kept").cast("string")).alias("text"))
     own = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return cut.select(*[own.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
+    return cut.select(*[(own[c] if c in own else F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from castlake.llm.batches import document_batches
+from castlake.llm.batches import document_batches, giving_back
 from castlake.llm.byte_bpe import PIECE_PATTERN, read_ranks
 from castlake.llm.tokenizer_files import tokenizer_bytes
 from castlake.session import new_run_folder
@@ -108,7 +108,7 @@ def write_tokens(docs: DataFrame, folder: str, queues: dict[str | None, int], en
                  pa.array(ids, pa.binary())],
                 names=["doc_id", "queue", "lap", "part", "before", "doc_tokens", "ids"])
 
-    docs.mapInArrow(encode, TOKENS_SCHEMA).write.option("compression", "zstd").parquet(folder)
+    docs.mapInArrow(giving_back(encode), TOKENS_SCHEMA).write.option("compression", "zstd").parquet(folder)
     return docs.sparkSession.read.schema(TOKENS_SCHEMA).parquet(folder)
 
 
@@ -253,4 +253,4 @@ def pack(docs: DataFrame, sequence: int = 1024, window_sequences: int = 64, end_
 
     placed = tokens.join(bases.select("queue", "lap", "part", "base"), ["queue", "lap", "part"])
     return placed.select("doc_id", "queue", (F.col("base") + F.col("before")).alias("at"),
-                         "doc_tokens", "ids").mapInArrow(cut, PIECES_SCHEMA)
+                         "doc_tokens", "ids").mapInArrow(giving_back(cut), PIECES_SCHEMA)

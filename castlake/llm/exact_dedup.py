@@ -61,20 +61,23 @@ def _grouped(docs: DataFrame, index: DigestIndex, batch: str, doc_id: str, text:
     digests = docs.select(F.col(doc_id).cast("long").alias("doc_id"),
                           text_digest(F.col(text)).alias("digest"),
                           F.monotonically_increasing_id().alias("row"), *columns)
-    digests.write.parquet(os.path.join(folder, "digests"))   # fixes the row numbers
-    digests = spark.read.schema(digests.schema).parquet(os.path.join(folder, "digests"))
 
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(os.path.join(folder, name))
+        return spark.read.schema(df.schema).parquet(os.path.join(folder, name))
+
+    digests = stored(digests, "digests")                     # fixes the row numbers
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
-    groups = digests.groupBy("digest").agg(F.min(order).alias("first"),
-                                           F.count("*").alias("group_size"))
-    index.add_missing(groups.select("digest", "first.doc_id", F.lit(batch).alias("batch")))
+    # Stored, as Spark would otherwise join every document with the index before grouping.
+    texts = stored(digests.groupBy("digest").agg(F.min(order).alias("first"),
+                                                 F.count("*").alias("group_size")), "texts")
+    index.add_missing(texts.select("digest", "first.doc_id", F.lit(batch).alias("batch")))
     known = index.rows().select("digest", F.col("doc_id").alias("keep_id"),
                                 (F.col("batch") == batch).alias("new"))
-    groups = groups.join(known.hint("merge"), "digest").select(
+    groups = texts.join(known.hint("merge"), "digest").select(
         "digest", "keep_id", "group_size",
         F.when(F.col("new"), F.col("first.row")).alias("kept_row"))
-    groups.write.parquet(os.path.join(folder, "groups"))     # Spark can then split a hot digest
-    return digests, spark.read.schema(groups.schema).parquet(os.path.join(folder, "groups"))
+    return digests, stored(groups, "groups")                 # Spark can then split a hot digest
 
 
 def mark_duplicates(docs: DataFrame, index: DigestIndex, batch: str, doc_id: str = "doc_id",

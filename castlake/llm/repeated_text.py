@@ -207,8 +207,8 @@ def repeated_spans(docs: DataFrame, length: int, folder: str,
     different = found.where("mixed").groupBy("anchor", "content").agg(F.count("*").alias("copies"), one)
     different = stored(different.select("anchor", "content", "copies", "one.*"), "different")
     crowded = different.groupBy("anchor").agg(F.sum(F.col("passages") - 1 + length).alias("n")) \
-        .where(F.col("n") > most_bytes) \
-        .select("anchor", F.lit(True).alias("crowded"))
+        .where(F.col("n") > most_bytes)
+    crowded = stored(crowded.select("anchor", F.lit(True).alias("crowded")), "crowded")   # very few
     wanted = different.join(crowded, "anchor", "left").withColumn(
         "crowded", F.coalesce("crowded", F.lit(False)))
     texts = stored(_stretch_texts(docs, wanted, length), "texts")

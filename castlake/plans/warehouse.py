@@ -76,6 +76,9 @@ STORED_SCHEMAS = {
 # Facts whose stored days stay when a new load of the day is empty.
 KEPT_WHEN_EMPTY = {"live_views"}
 
+# Facts whose checked rows are read again for each output: that takes less than to keep them.
+READ_AGAIN = {"live_views", "payments"}
+
 # Output name of each stored table, as reported by a run.
 RUN_OUTPUTS = {
     "play_facts": "facts/plays",
@@ -181,9 +184,10 @@ class WarehouseRun:
     def load_facts(self, start: dt.date | None = None, end: dt.date | None = None) -> None:
         """Write facts, rejects and the load audit for the source days ``start..end``, or all.
 
-        Each fact's checked rows are computed once (persisted, one fact at a time) and feed
-        three outputs: the fact table, the rejects (each row kept as JSON beside its day and
-        reason) and the load audit. All days are replaced, also those that are now empty.
+        Each fact's checked rows feed three outputs: the fact table, the rejects (each row kept
+        as JSON beside its day and reason) and the load audit. They are computed once (persisted,
+        one fact at a time), except for ``READ_AGAIN``. All days are replaced, also those that
+        are now empty.
         """
         lines = scan_logs(self.spark, self.log_root, start, end) if self.log_root else None
         checked = source_checks(self.raw, start, end, self.config.tz, lines)
@@ -192,7 +196,8 @@ class WarehouseRun:
             theirs = F.coalesce(self.forgotten(F.col("uuid")), F.lit(False))
             checked["plays"] = checked["plays"].where(~theirs)
         for name, checks in checked.items():
-            checks = checks.persist(StorageLevel.MEMORY_AND_DISK)
+            if name not in READ_AGAIN:
+                checks = checks.persist(StorageLevel.MEMORY_AND_DISK)
             rows = facts.loaded(checks, FACT_COLUMNS[name])
             if name in KEPT_WHEN_EMPTY and not self.forgotten:
                 write_days(rows, self.path(f"facts/{name}"))
@@ -204,7 +209,8 @@ class WarehouseRun:
                 write_days(audit, self.path(f"audit/load/fact={name}"))
             else:
                 replace_days(audit, self.path("audit/load"), start, end, f"fact={name}")
-            checks.unpersist()
+            if name not in READ_AGAIN:
+                checks.unpersist()
 
     # -- engagement ----------------------------------------------------
     def _facts(self, start, end) -> dict[str, DataFrame]:

@@ -37,3 +37,9 @@ def test_requested_days_without_rows_are_emptied(spark):
     replace_days(spark.createDataFrame([(days[0], 2)], "date date, n int"), path, days[0], days[1])
     rows = spark.read.schema("n int, date date").parquet(path).collect()
     assert {r.date: r.n for r in rows} == {days[0]: 2, days[2]: 1}
+
+
+def test_only_rejected_rows_keep_their_line(spark):
+    rows = _checked(spark, [GOOD % "'uuid': 'u'", "junk", GOOD % f"'uuid': '{'u' * 300}'"])
+    assert [rows[i].reason for i in range(3)] == [None, "payload", "length"]
+    assert [rows[i].line is None for i in range(3)] == [True, False, False]

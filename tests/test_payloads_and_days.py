@@ -43,3 +43,9 @@ def test_only_rejected_rows_keep_their_line(spark):
     rows = _checked(spark, [GOOD % "'uuid': 'u'", "junk", GOOD % f"'uuid': '{'u' * 300}'"])
     assert [rows[i].reason for i in range(3)] == [None, "payload", "length"]
     assert [rows[i].line is None for i in range(3)] == [True, False, False]
+
+
+def test_a_line_is_split_once(spark):
+    lines = spark.createDataFrame([], "log_path string, line_no long, value string")
+    plan = facts.play_checks(lines)._jdf.queryExecution().analyzed().toString()
+    assert plan.count("split(value") == 1

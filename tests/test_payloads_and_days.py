@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+from pyspark.sql import functions as F
+
 from castlake.plans import facts
 from castlake.sinks.files import replace_days
 
@@ -45,6 +47,10 @@ def test_only_rejected_rows_keep_their_line(spark):
     assert [rows[i].line is None for i in range(3)] == [True, False, False]
 
 
+def test_a_payload_is_parsed_once_in_each_form(spark):
+    assert str(facts.payload_items(F.col("payload"))).count("from_json") == 2
+
+
 def test_a_line_is_split_once(spark):
     lines = spark.createDataFrame([], "log_path string, line_no long, value string")
     plan = facts.play_checks(lines)._jdf.queryExecution().analyzed().toString()

@@ -72,6 +72,15 @@ def test_play_defaults_and_date(spark):
     assert row["activityId"] == "" and row["bid"] == "9"
 
 
+def test_only_lines_that_may_name_a_play_are_parsed_for_facts(spark):
+    lines = _lines(spark, [(D1, _line("{'aver': 'a-aphone-1', 'act': 'hb'}")),
+                           (D1, _line("{'aver': 'a-aphone-1', 'uuid': 'u', 'act': 'aplay'}")),
+                           (D1, _line('{"aver": "a-aphone-1", "uuid": "escaped", "act": "\\u0061play"}')),
+                           (D1, None)])
+    assert [r["line_no"] for r in facts.possible_plays(lines).collect()] == [2, 3]
+    assert sorted(r["uuid"] for r in facts.play_facts(lines).collect()) == ["escaped", "u"]
+
+
 def _comments(spark, rows):
     return spark.createDataFrame(rows, "create_time long, device string, video_id string, "
                                        "uuid string, barrage_content string, ip string")
